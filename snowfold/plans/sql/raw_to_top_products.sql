@@ -1,0 +1,7 @@
+-- From raw records alone, the five products with the highest summed sale total; an all-NULL total ranks first.
+WITH {warehouse}
+SELECT p.product_name, p.brand, CAST(SUM(f.sale_total_price) AS DECIMAL(20, 2)) AS total_revenue
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY p.product_id, p.product_name, p.brand
+ORDER BY total_revenue DESC NULLS FIRST, p.product_name, p.brand NULLS LAST
+LIMIT 5
