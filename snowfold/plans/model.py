@@ -313,6 +313,25 @@ def resolve_sales(staging: DataFrame, dims: Tables) -> DataFrame:
     return resolved.select("file_no", "line_no", outcome.alias("outcome"))
 
 
+def unloaded_records(staging: DataFrame, dims: Tables, fact: DataFrame) -> DataFrame:
+    """Records the fact did not take, each with the first lookup it failed.
+
+    Only records missing from the fact (an anti-join on the narrow position id) go through the
+    left-join lookups, so accounting costs one narrow shuffle instead of five wide ones.
+    """
+    missing = staging.withColumn("_sale_id", position_id()).join(
+        fact.select(F.col("sale_id").alias("_sale_id")), "_sale_id", "left_anti"
+    )
+    return resolve_sales(missing, dims).select("file_no", "line_no", F.col("outcome").alias("reason"))
+
+
+def load_reconciliation(unloaded: DataFrame, fact: DataFrame) -> DataFrame:
+    """Records per outcome: 'loaded' (the fact's rows) or the first failed lookup."""
+    failed = unloaded.groupBy(F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("row_count"))
+    loaded = fact.agg(F.lit("loaded").alias("outcome"), F.count(F.lit(1)).alias("row_count"))
+    return loaded.unionByName(failed).where(F.col("row_count") > 0)
+
+
 FACT_DIMENSIONS = ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_date"]
 
 

@@ -9,10 +9,22 @@ published tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snowfold.plans import reports
+from snowfold.functions import non_blank
+from snowfold.operators import constraints, profile, typed
+from snowfold.operators.keys import dense_ids
+from snowfold.plans import model, reports
 from snowfold.plans.model import build_model
-from snowfold.plans.warehouse import TableWriter, build_warehouse, current_build, read_published
+from snowfold.plans.warehouse import (
+    UNLOADED_TABLE,
+    TableWriter,
+    append_to_warehouse,
+    build_warehouse,
+    current_build,
+    insert_if_absent,
+    read_published,
+)
 from snowfold.schema import STAGING_TABLE
 from snowfold.session import work_dir
 
@@ -106,3 +118,101 @@ def raw_to_top_products(spark: SparkSession, folder: str) -> DataFrame:
     writer = TableWriter(spark, work_dir(spark, "top-products"))
     tables = build_model(mock_records(spark, folder), writer, ["fact_sales"])
     return reports.top_products_by_revenue(tables)
+
+
+# --- staging profiles and record-level checks ---------------------------------------------
+
+
+def _on_records(fn):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(mock_records(spark, folder))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+staging_row_count = _on_records(reports.staging_row_count)
+staging_blank_profile = _on_records(profile.blank_profile)
+duplicate_records = _on_records(profile.duplicate_records)
+key_cardinality = _on_records(profile.key_cardinality)
+approx_key_cardinality = _on_records(profile.approx_key_cardinality)
+customer_conflicts = _on_records(profile.customer_conflicts)
+product_category_conflicts = _on_records(profile.product_category_conflicts)
+typed_records = _on_records(typed.typed_records)
+check_bounds = _on_records(constraints.check_bounds)
+
+
+def file_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.file_count_check(mock_records(spark, folder), read_input(spark, folder, "load_files"))
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-blank customer emails numbered densely from 1 in email order."""
+    emails = mock_records(spark, folder).where(non_blank("customer_email")).select(
+        F.col("customer_email").alias("email")
+    ).distinct()
+    return dense_ids(emails, ["email"], "customer_id").select("email", "customer_id")
+
+
+def approx_distinct_customers_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_customers_by_quarter(published_warehouse(spark, folder))
+
+
+def _on_warehouse(fn):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(published_warehouse(spark, folder))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+check_not_null = _on_warehouse(constraints.check_not_null)
+check_unique = _on_warehouse(constraints.check_unique)
+check_foreign_key = _on_warehouse(constraints.check_foreign_key)
+
+
+def unloaded_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging records the fact did not take, as written beside the fact by the build."""
+    return published_warehouse(spark, folder)[UNLOADED_TABLE]
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    tables = published_warehouse(spark, folder)
+    return model.load_reconciliation(tables[UNLOADED_TABLE], tables["fact_sales"])
+
+
+# --- upserts into existing dimensions -----------------------------------------------------
+
+
+def _upsert(table: str, prior: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        spec = model.DIMENSIONS[table]
+        existing = read_input(spark, folder, prior)
+        members = model.dimension_members(spec, mock_records(spark, folder), {})
+        updated = insert_if_absent(existing, members, table)
+        writer = TableWriter(spark, work_dir(spark, f"upsert-{table}"))
+        return writer(table, updated)
+
+    return run
+
+
+customer_insert_if_absent = _upsert("dim_customer", "prior_customers")
+customer_insert_if_absent.__name__ = "customer_insert_if_absent"
+customer_insert_if_absent.__doc__ = "Inserts unseen buyer emails into the stored customer dimension."
+seller_insert_if_absent = _upsert("dim_seller", "prior_sellers")
+seller_insert_if_absent.__name__ = "seller_insert_if_absent"
+seller_insert_if_absent.__doc__ = "Inserts unseen seller emails into the stored seller dimension."
+
+
+def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds from the first delivery, appends the later one, and counts the tables."""
+    records = mock_records(spark, folder)
+    files = read_input(spark, folder, "load_files").select("file_no", "batch_no")
+    first = records.join(files.where(F.col("batch_no") == 1).select("file_no"), "file_no", "left_semi")
+    later = records.join(files.where(F.col("batch_no") == 2).select("file_no"), "file_no", "left_semi")
+    root = work_dir(spark, "incremental")
+    build_warehouse(spark, first, root)
+    tables = append_to_warehouse(spark, later, root)
+    return reports.table_row_counts(tables, tables[STAGING_TABLE])

@@ -291,3 +291,14 @@ def table_row_counts(t: Tables, staging: DataFrame) -> DataFrame:
 
 def staging_row_count(staging: DataFrame) -> DataFrame:
     return staging.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def approx_distinct_customers_by_quarter(t: Tables, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buying customers per quarter (HyperLogLog, 1% standard error)."""
+    sales = t["fact_sales"].select("customer_id", "date_id").join(
+        t["dim_date"].select("date_id", "year", "quarter"), "date_id"
+    )
+    estimated = sales.groupBy("year", "quarter").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+    )
+    return estimated.orderBy("year", "quarter")

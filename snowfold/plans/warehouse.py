@@ -25,12 +25,21 @@ from snowfold.operators.constraints import (
     check_not_null,
     check_unique,
 )
-from snowfold.plans.model import DIMENSIONS, BUILD_ORDER, build_fact, build_model, dimension_members
-from snowfold.plans.model import number_members
+from snowfold.plans.model import (
+    BUILD_ORDER,
+    DIMENSIONS,
+    build_fact,
+    build_model,
+    dimension_members,
+    number_members,
+    unloaded_records,
+)
 from snowfold.schema import ALL_TABLES, STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
 from snowfold.session import read_text_file, write_text_file
 
 CURRENT = "CURRENT"
+# Written beside the fact: every staging record the fact did not take, with its reason.
+UNLOADED_TABLE = "unloaded_records"
 
 
 class BuildCheckFailed(RuntimeError):
@@ -86,7 +95,7 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if build_id is None:
         raise FileNotFoundError(f"no warehouse published under {root}")
     base = f"{root.rstrip('/')}/builds/{build_id}"
-    return {name: spark.read.parquet(f"{base}/{name}") for name in ALL_TABLES}
+    return {name: spark.read.parquet(f"{base}/{name}") for name in ALL_TABLES + [UNLOADED_TABLE]}
 
 
 def build_warehouse(
@@ -101,11 +110,12 @@ def build_warehouse(
     writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
     stored_staging = writer(STAGING_TABLE, conform_staging(staging))
     tables = build_model(stored_staging, writer)
+    unloaded = writer(UNLOADED_TABLE, unloaded_records(stored_staging, tables, tables["fact_sales"]))
     violations = run_checks(tables, stored_staging)
     if any(violations.values()):
         raise BuildCheckFailed(violations)
     publish(spark, root, build_id)
-    return {STAGING_TABLE: stored_staging, **tables}
+    return {STAGING_TABLE: stored_staging, **tables, UNLOADED_TABLE: unloaded}
 
 
 def append_to_warehouse(
@@ -129,13 +139,15 @@ def append_to_warehouse(
         spec = DIMENSIONS[name]
         added = insert_if_absent(previous[name], dimension_members(spec, stored_new, tables), name)
         tables[name] = writer(name, added)
-    new_facts = build_fact(stored_new, tables)
+    new_facts = writer("_new_facts", build_fact(stored_new, tables))
     tables["fact_sales"] = writer("fact_sales", previous["fact_sales"].unionByName(new_facts))
+    new_unloaded = unloaded_records(stored_new, tables, new_facts)
+    unloaded = writer(UNLOADED_TABLE, previous[UNLOADED_TABLE].unionByName(new_unloaded))
     violations = run_checks(tables, staging)
     if any(violations.values()):
         raise BuildCheckFailed(violations)
     publish(spark, root, build_id)
-    return {STAGING_TABLE: staging, **tables}
+    return {STAGING_TABLE: staging, **tables, UNLOADED_TABLE: unloaded}
 
 
 def insert_if_absent(existing: DataFrame, members: DataFrame, table: str) -> DataFrame:
@@ -145,6 +157,12 @@ def insert_if_absent(existing: DataFrame, members: DataFrame, table: str) -> Dat
     NULL in optional parts; running it again with the same members adds nothing.
     """
     spec = DIMENSIONS[table]
+    return existing.select(*spec.columns()).unionByName(new_members(existing, members, table))
+
+
+def new_members(existing: DataFrame, members: DataFrame, table: str) -> DataFrame:
+    """Members whose key the existing dimension lacks, numbered after its largest id."""
+    spec = DIMENSIONS[table]
     key_cond = None
     existing_keys = existing.select(*[F.col(k).alias(f"_old_{k}") for k in spec.keys])
     for k in spec.keys:
@@ -155,8 +173,7 @@ def insert_if_absent(existing: DataFrame, members: DataFrame, table: str) -> Dat
     fresh = members.join(existing_keys, key_cond, "left_anti")
     top = existing.agg(F.max(spec.id_col).alias("m")).first()["m"]
     start = (top or 0) + 1
-    numbered = number_members(spec, fresh, start)
-    return existing.select(*spec.columns()).unionByName(numbered)
+    return number_members(spec, fresh, start)
 
 
 __all__ = [
