@@ -14,7 +14,7 @@ seeing the previous warehouse, or none.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,13 @@ from snowfold.plans.model import (
 )
 from snowfold.schema import ALL_TABLES, STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
 from snowfold.session import read_text_file, write_text_file
+from snowfold.sources.staging import SegmentedTable, csv_ingest
 
 CURRENT = "CURRENT"
 # Written beside the fact: every staging record the fact did not take, with its reason.
 UNLOADED_TABLE = "unloaded_records"
+# Staging as the CSV ingest wrote it, in committed segments, when a build starts from files.
+INGESTED_STAGING = "staging_ingest"
 
 
 class BuildCheckFailed(RuntimeError):
@@ -51,8 +54,17 @@ class BuildCheckFailed(RuntimeError):
 
 
 def conform_staging(df: DataFrame) -> DataFrame:
-    """Staging columns in table order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+    """Staging columns in table order and types.
+
+    Input with fewer splits than the session has cores (say, one large file) is spread out
+    round-robin so the loads that scan staging run in parallel; input that already arrives
+    as many splits is left as it is, with no extra shuffle.
+    """
+    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
 
 
 class TableWriter:
@@ -95,20 +107,32 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if build_id is None:
         raise FileNotFoundError(f"no warehouse published under {root}")
     base = f"{root.rstrip('/')}/builds/{build_id}"
-    return {name: spark.read.parquet(f"{base}/{name}") for name in ALL_TABLES + [UNLOADED_TABLE]}
+    tables = {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES + [UNLOADED_TABLE]}
+    ingested = SegmentedTable(spark, f"{base}/{INGESTED_STAGING}")
+    if ingested.committed_segments():
+        tables[STAGING_TABLE] = ingested.read()
+    else:
+        tables[STAGING_TABLE] = spark.read.parquet(f"{base}/{STAGING_TABLE}")
+    return {name: tables[name] for name in ALL_TABLES + [UNLOADED_TABLE]}
 
 
 def build_warehouse(
-    spark: SparkSession, staging: DataFrame, root: str, build_id: str | None = None
+    spark: SparkSession,
+    staging: DataFrame,
+    root: str,
+    build_id: str | None = None,
+    staging_stored: bool = False,
 ) -> dict[str, DataFrame]:
     """Builds staging, ten dimensions and the fact into a new build folder, checks, publishes.
 
-    Raises BuildCheckFailed (publishing nothing) on any violation; conversion failures of
-    bad text surface as Spark errors from the writes and publish nothing either.
+    ``staging_stored`` says the records already sit in this build's folder (as the CSV ingest
+    leaves them), so they are not copied again. Raises BuildCheckFailed (publishing nothing)
+    on any violation; conversion failures of bad text surface as Spark errors from the writes
+    and publish nothing either.
     """
     build_id = build_id or uuid.uuid4().hex
     writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
-    stored_staging = writer(STAGING_TABLE, conform_staging(staging))
+    stored_staging = staging if staging_stored else writer(STAGING_TABLE, conform_staging(staging))
     tables = build_model(stored_staging, writer)
     unloaded = writer(UNLOADED_TABLE, unloaded_records(stored_staging, tables, tables["fact_sales"]))
     violations = run_checks(tables, stored_staging)
@@ -118,6 +142,20 @@ def build_warehouse(
     return {STAGING_TABLE: stored_staging, **tables, UNLOADED_TABLE: unloaded}
 
 
+def build_from_files(
+    spark: SparkSession, files: Sequence[tuple[int, str]], root: str, build_id: str | None = None
+) -> dict[str, DataFrame]:
+    """The whole job from delivered CSV files: ingest into this build's staging, then build.
+
+    ``files`` lists (file_no, path) pairs; files load in ascending file_no. A malformed record
+    fails the ingest, so nothing is built or published.
+    """
+    build_id = build_id or uuid.uuid4().hex
+    ingest_root = f"{root.rstrip('/')}/builds/{build_id}/{INGESTED_STAGING}"
+    staged = csv_ingest(spark, ingest_root, files)
+    return build_warehouse(spark, staged, root, build_id, staging_stored=True)
+
+
 def append_to_warehouse(
     spark: SparkSession, new_staging: DataFrame, root: str, build_id: str | None = None
 ) -> dict[str, DataFrame]:
