@@ -3,16 +3,17 @@
 A global ``row_number()`` would pull every row into one task. Instead the rows are
 range-partitioned and sorted by the key, each row is tagged with its partition and position,
 and the tagged rows are checkpointed so that the sampled range boundaries can never change on
-recomputation. Per-partition row counts (one row per partition) then give each partition its
-offset. Ids are the rank of the key in the global sort, so a rerun over the same keys gives the
-same pairs whatever the partitioning.
+recomputation. The per-partition row counts, one small row per partition and so bounded by
+the partition count rather than the data, are collected and turned into each partition's
+offset, which is added in a narrow projection. Ids are the rank of the key in the global sort,
+so a rerun over the same keys gives the same pairs whatever the partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowfold.session import checkpoint_dir
@@ -43,17 +44,24 @@ def dense_ids(
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    # One row per partition: the count of rows before it and its first position.
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
+    # One row per non-empty partition: its row count and first position.
+    per_part = sorted(
+        (r["_part"], r["_rows"], r["_first"])
+        for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")).collect()
     )
+    shift, before = {}, 0
+    for part, rows, first in per_part:
+        # id = start + rows in earlier partitions + (position - first position in partition)
+        shift[part] = before - first
+        before += rows
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (start_col + F.col("_before") + F.col("_pos") - F.col("_first")).cast("bigint")
+    if not shift:
+        return tagged.withColumn(id_col, F.lit(None).cast("bigint")).drop("_part", "_pos")
+    offsets = F.create_map(*[x for part, value in shift.items() for x in (F.lit(part), F.lit(value))])
+    numbered = tagged.withColumn(
+        id_col, (start_col + F.element_at(offsets, F.col("_part")) + F.col("_pos")).cast("bigint")
     )
-    return numbered.drop("_part", "_pos", "_first", "_before")
+    return numbered.drop("_part", "_pos")
 
 
 def position_id(file_no: str = "file_no", line_no: str = "line_no") -> Column:
