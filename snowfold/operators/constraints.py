@@ -95,38 +95,44 @@ def _as_text(c: Column, data_type: str) -> Column:
 
 
 def check_unique(t: Tables) -> DataFrame:
-    """One row (tbl, col, val, occurrences) per non-NULL value repeated in a unique column."""
+    """One row (tbl, col, val, occurrences) per non-NULL value repeated in a unique column.
+
+    All unique columns of all tables are stacked as (tbl, col, value as text) and counted in
+    a single aggregation, so the check costs one shuffle however many columns it covers.
+    """
     parts = []
     for table in WAREHOUSE_TABLES:
         schema = WAREHOUSE_SCHEMAS[table]
         for col in [id_column(table)] + UNIQUE_COLUMNS.get(table, []):
             data_type = schema[col].dataType.simpleString()
-            repeated = (
-                t[table].where(F.col(col).isNotNull())
-                .groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
-                .where(F.col("occurrences") > 1)
-            )
-            parts.append(repeated.select(
-                F.lit(table).alias("tbl"), F.lit(col).alias("col"),
-                _as_text(F.col(col), data_type).alias("val"), "occurrences",
+            parts.append(t[table].where(F.col(col).isNotNull()).select(
+                F.lit(table).alias("tbl"), F.lit(col).alias("col"), _as_text(F.col(col), data_type).alias("val")
             ))
-    return _union(parts)
+    stacked = _union(parts)
+    counted = stacked.groupBy("tbl", "col", "val").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1)
 
 
 def check_foreign_key(t: Tables) -> DataFrame:
     """One row (tbl, col, val, occurrences) per non-NULL child key with no parent row.
 
-    Child values are counted first, so only one row per distinct value meets the parent.
+    Child keys of all references are stacked and counted in one aggregation (partial on the
+    map side, so a hot key costs one row per task), then meet the stacked parent ids in one
+    anti-join.
     """
-    parts = []
-    for child, col, parent, parent_id in FOREIGN_KEYS:
-        values = t[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
-        parents = t[parent].select(F.col(parent_id).alias(col))
-        orphans = values.join(parents, col, "left_anti")
-        parts.append(orphans.select(
-            F.lit(child).alias("tbl"), F.lit(col).alias("col"), F.col(col).cast("bigint").alias("val"), "occurrences"
+    children = []
+    for child, col, parent, _ in FOREIGN_KEYS:
+        children.append(t[child].where(F.col(col).isNotNull()).select(
+            F.lit(child).alias("tbl"), F.lit(col).alias("col"), F.lit(parent).alias("parent"),
+            F.col(col).cast("bigint").alias("val"),
         ))
-    return _union(parts)
+    counted = _union(children).groupBy("tbl", "col", "parent", "val").agg(F.count(F.lit(1)).alias("occurrences"))
+    parents = _union([
+        t[parent].select(F.lit(parent).alias("parent"), F.col(parent_id).cast("bigint").alias("val"))
+        for parent, parent_id in sorted({(p, i) for _, _, p, i in FOREIGN_KEYS})
+    ])
+    orphans = counted.join(parents, ["parent", "val"], "left_anti")
+    return orphans.select("tbl", "col", "val", "occurrences")
 
 
 def bound_problems() -> list[tuple[str, Column, str]]:
@@ -148,14 +154,19 @@ def bound_problems() -> list[tuple[str, Column, str]]:
 def check_bounds(staging: DataFrame) -> DataFrame:
     """One row (file_no, line_no, column_name, problem) per staging value that does not fit.
 
-    A single narrow pass: each record yields an array of its problems, which is exploded.
+    A single narrow pass with no shuffle. A generated filter first keeps the records with any
+    problem, which are rare, and only those are expanded into one entry per checked column.
     """
+    problems = bound_problems()
+    any_problem = problems[0][1]
+    for _, cond, _ in problems[1:]:
+        any_problem = any_problem | cond
     found = F.array(*[
-        F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem")))
-        for c, cond, problem in bound_problems()
+        F.struct(F.lit(c).alias("column_name"), F.when(cond, F.lit(problem)).alias("problem"))
+        for c, cond, problem in problems
     ])
-    flagged = staging.select("file_no", "line_no", F.filter(found, lambda x: x.isNotNull()).alias("_p"))
-    return flagged.where(F.size("_p") > 0).select("file_no", "line_no", F.inline("_p"))
+    flagged = staging.where(any_problem).select("file_no", "line_no", F.inline(found))
+    return flagged.where(F.col("problem").isNotNull())
 
 
 def violations_summary(t: Tables, staging: DataFrame) -> dict[str, int]:

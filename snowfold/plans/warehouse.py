@@ -54,17 +54,8 @@ class BuildCheckFailed(RuntimeError):
 
 
 def conform_staging(df: DataFrame) -> DataFrame:
-    """Staging columns in table order and types.
-
-    Input with fewer splits than the session has cores (say, one large file) is spread out
-    round-robin so the loads that scan staging run in parallel; input that already arrives
-    as many splits is left as it is, with no extra shuffle.
-    """
-    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        out = out.repartition(cores)
-    return out
+    """Staging columns in table order and types; no shuffle, the input's splits are kept."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
 
 
 class TableWriter:
