@@ -18,6 +18,7 @@ that miss any lookup are not loaded and are accounted for by ``resolve_sales``.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -343,8 +344,7 @@ def required_tables(names: list[str]) -> list[str]:
         if name in wanted:
             return
         wanted.add(name)
-        parents = FACT_DIMENSIONS if name == "fact_sales" else list(DIMENSIONS[name].parents)
-        for parent in parents:
+        for parent in _parents(name):
             add(parent)
 
     for name in names:
@@ -352,18 +352,50 @@ def required_tables(names: list[str]) -> list[str]:
     return [n for n in BUILD_ORDER + ["fact_sales"] if n in wanted]
 
 
+def _parents(name: str) -> list[str]:
+    return FACT_DIMENSIONS if name == "fact_sales" else list(DIMENSIONS[name].parents)
+
+
+def build_levels(names: list[str]) -> list[list[str]]:
+    """Tables grouped so that each group depends only on earlier groups."""
+    levels: list[list[str]] = []
+    placed: set[str] = set()
+    remaining = list(names)
+    while remaining:
+        ready = [n for n in remaining if all(p in placed or p not in names for p in _parents(n))]
+        levels.append(ready)
+        placed.update(ready)
+        remaining = [n for n in remaining if n not in placed]
+    return levels
+
+
 def build_model(
     staging: DataFrame,
     materialize: Callable[[str, DataFrame], DataFrame],
     tables: list[str] | None = None,
+    concurrent_jobs: int = 8,
 ) -> dict[str, DataFrame]:
     """Builds the eleven tables (or the requested ones and their parents) in dependency order.
 
     ``materialize(name, df)`` stores a table and returns it read back, so that later tables
-    look up stored ids instead of recomputing the dimension plans.
+    look up stored ids instead of recomputing the dimension plans. Tables of one dependency
+    level are independent Spark jobs and are submitted from up to ``concurrent_jobs`` threads,
+    so the scheduler can overlap their stages.
     """
     built: dict[str, DataFrame] = {}
-    for name in required_tables(tables or BUILD_ORDER + ["fact_sales"]):
+
+    def build_one(name: str) -> tuple[str, DataFrame]:
         df = build_fact(staging, built) if name == "fact_sales" else build_dimension(name, staging, built)
-        built[name] = materialize(name, df)
+        return name, materialize(name, df)
+
+    for level in build_levels(required_tables(tables or BUILD_ORDER + ["fact_sales"])):
+        built.update(run_concurrently(build_one, level, concurrent_jobs))
     return built
+
+
+def run_concurrently(fn: Callable, items: list, concurrent_jobs: int = 8) -> list:
+    """``[fn(x) for x in items]``, with each call's Spark jobs submitted from its own thread."""
+    if concurrent_jobs <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(concurrent_jobs, len(items))) as pool:
+        return list(pool.map(fn, items))

@@ -29,9 +29,11 @@ from snowfold.plans.model import (
     BUILD_ORDER,
     DIMENSIONS,
     build_fact,
+    build_levels,
     build_model,
     dimension_members,
     number_members,
+    run_concurrently,
     unloaded_records,
 )
 from snowfold.schema import ALL_TABLES, STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
@@ -74,13 +76,15 @@ class TableWriter:
 
 
 def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame) -> dict[str, int]:
-    """Violation counts of the four checks; all zero for a clean warehouse."""
-    return {
-        "check_not_null": check_not_null(tables).count(),
-        "check_unique": check_unique(tables).count(),
-        "check_foreign_key": check_foreign_key(tables).count(),
-        "check_bounds": check_bounds(staging).count(),
+    """Violation counts of the four checks, run as concurrent jobs; all zero when clean."""
+    checks = {
+        "check_not_null": lambda: check_not_null(tables),
+        "check_unique": lambda: check_unique(tables),
+        "check_foreign_key": lambda: check_foreign_key(tables),
+        "check_bounds": lambda: check_bounds(staging),
     }
+    counts = run_concurrently(lambda name: (name, checks[name]().count()), list(checks))
+    return dict(counts)
 
 
 def publish(spark: SparkSession, root: str, build_id: str) -> None:
@@ -164,10 +168,13 @@ def append_to_warehouse(
     stored_new = writer("_new_staging", new_staging)
     staging = writer(STAGING_TABLE, previous[STAGING_TABLE].unionByName(stored_new))
     tables: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
-        spec = DIMENSIONS[name]
-        added = insert_if_absent(previous[name], dimension_members(spec, stored_new, tables), name)
-        tables[name] = writer(name, added)
+
+    def append_members(name: str) -> tuple[str, DataFrame]:
+        members = dimension_members(DIMENSIONS[name], stored_new, tables)
+        return name, writer(name, insert_if_absent(previous[name], members, name))
+
+    for level in build_levels(BUILD_ORDER):
+        tables.update(run_concurrently(append_members, level))
     new_facts = writer("_new_facts", build_fact(stored_new, tables))
     tables["fact_sales"] = writer("fact_sales", previous["fact_sales"].unionByName(new_facts))
     new_unloaded = unloaded_records(stored_new, tables, new_facts)
