@@ -2,22 +2,31 @@
 
 Each ``<query>.sql`` file reads the input tables registered as views under their own names
 (``mock_records``, ``load_files``, ``prior_customers``, ``prior_sellers``). ``{warehouse}``
-expands to the warehouse tables as common table expressions.
+expands to the warehouse tables as common table expressions; ``{warehouse:p_:source}`` expands
+to the same tables named with the prefix ``p_`` and built from the relation ``source`` instead.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_TABLE_NAMES = re.compile(r"\b(dim_[a-z_]+|fact_sales)\b")
 
 
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "warehouse_tables")
 
 
+def _warehouse(prefix: str = "", source: str = "mock_records") -> str:
+    text = (_HERE / "warehouse_tables.sql").read_text()
+    if prefix:
+        text = _TABLE_NAMES.sub(lambda m: prefix + m.group(1), text)
+    return re.sub(r"\bmock_records\b", source, text)
+
+
 def reference_sql(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
-    if "{warehouse}" in text:
-        text = text.replace("{warehouse}", (_HERE / "warehouse_tables.sql").read_text())
-    return text
+    text = re.sub(r"\{warehouse:(\w+):(\w+)\}", lambda m: _warehouse(m.group(1), m.group(2)), text)
+    return text.replace("{warehouse}", _warehouse())
