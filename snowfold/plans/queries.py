@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snowfold.functions import non_blank
 from snowfold.operators import constraints, profile, typed
 from snowfold.operators.keys import dense_ids
-from snowfold.plans import model, reports
+from snowfold.plans import conversions, model, reports
 from snowfold.plans.model import build_model
 from snowfold.plans.warehouse import (
     UNLOADED_TABLE,
@@ -216,3 +216,16 @@ def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     build_warehouse(spark, first, root)
     tables = append_to_warehouse(spark, later, root)
     return reports.table_row_counts(tables, tables[STAGING_TABLE])
+
+
+# --- conversions of every record, one cleaning rule each ----------------------------------
+
+project_rename = _on_records(conversions.customer_projection)
+filter_non_blank = _on_records(conversions.sale_ready_records)
+blank_to_null = _on_records(conversions.blanks_as_null)
+guarded_case = _on_records(conversions.guarded_product_dates)
+cast_int = _on_records(conversions.integer_columns)
+cast_decimal = _on_records(conversions.decimal_columns)
+parse_date = _on_records(conversions.date_columns)
+date_parts = _on_records(conversions.sale_date_parts)
+concat_strings = _on_records(conversions.buyer_full_names)

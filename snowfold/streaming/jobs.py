@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snowfold.functions import cast_decimal, non_blank, parse_date
-from snowfold.plans.model import BUILD_ORDER, DIMENSIONS, build_fact, dimension_members
+from snowfold.plans.model import (
+    BUILD_ORDER,
+    DIMENSIONS,
+    build_fact,
+    build_levels,
+    dimension_members,
+    run_concurrently,
+)
 from snowfold.plans.warehouse import new_members
 from snowfold.schema import STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from snowfold.sources.csv_files import CSV_READ_OPTIONS, CSV_SCHEMA, number_records, with_source_path
@@ -180,10 +187,14 @@ def start_fact_append(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         current: dict[str, DataFrame] = {}
-        for name in BUILD_ORDER:
+
+        def add_members(name: str) -> tuple[str, DataFrame]:
             members = dimension_members(DIMENSIONS[name], batch, current)
             append_once(tables[name], epoch_id, lambda: new_members(tables[name].read(), members, name))
-            current[name] = tables[name].read()
+            return name, tables[name].read()
+
+        for level in build_levels(BUILD_ORDER):
+            current.update(run_concurrently(add_members, level))
         append_once(tables["fact_sales"], epoch_id, lambda: build_fact(batch, current))
 
     return _start(record_stream(spark, records_folder, files_per_batch), handle, checkpoint,
