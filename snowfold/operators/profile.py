@@ -167,3 +167,32 @@ def file_count_check(records: DataFrame, load_files: DataFrame) -> DataFrame:
         F.col("file_no").cast("bigint"), "file_name", F.col("declared_rows").cast("int"),
         F.col("loaded_rows").cast("bigint"),
     )
+
+
+def late_sales_by_file(records: DataFrame, load_files: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per delivered file: its records, those dated more than ``late_after_days`` before the file
+    was received, and the oldest sale date. Records are counted per file_no first (partial on the
+    map side), then meet the file list.
+    """
+    per_date = records.groupBy("file_no", parse_date("sale_date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_date.join(load_files.select("file_no", "file_name", "received_at"), "file_no")
+    late = F.col("d") < F.date_sub(F.to_date("received_at"), late_after_days)
+    return per_file.groupBy("file_no", "file_name").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_records"),
+        F.min("d").alias("oldest_sale_date"),
+    )
+
+
+def prior_customer_drift(prior: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored customers whose attributes differ from the email's first delivered record.
+
+    ``delivered`` is the customer dimension built from the records; ``changed`` lists the
+    differing columns in table order, NULL compared equal to NULL.
+    """
+    cols = ["first_name", "last_name", "age", "country", "postal_code"]
+    fresh = delivered.select("email", *[F.col(c).alias(f"new_{c}") for c in cols])
+    joined = prior.select("customer_id", "email", *cols).join(fresh, "email")
+    flags = [F.when(~F.col(c).eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in cols]
+    changed = F.concat_ws(",", *flags)
+    return joined.select("customer_id", "email", changed.alias("changed")).where(F.col("changed") != "")

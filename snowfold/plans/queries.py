@@ -229,3 +229,17 @@ cast_decimal = _on_records(conversions.decimal_columns)
 parse_date = _on_records(conversions.date_columns)
 date_parts = _on_records(conversions.sale_date_parts)
 concat_strings = _on_records(conversions.buyer_full_names)
+
+
+# --- further reports of the sales domain --------------------------------------------------
+
+revenue_by_pet_type = _report(reports.revenue_by_pet_type)
+
+
+def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.late_sales_by_file(mock_records(spark, folder), read_input(spark, folder, "load_files"))
+
+
+def prior_customer_drift(spark: SparkSession, folder: str) -> DataFrame:
+    delivered = model.dimension_members(model.DIMENSIONS["dim_customer"], mock_records(spark, folder), {})
+    return profile.prior_customer_drift(read_input(spark, folder, "prior_customers"), delivered)

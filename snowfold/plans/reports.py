@@ -302,3 +302,13 @@ def approx_distinct_customers_by_quarter(t: Tables, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
     return estimated.orderBy("year", "quarter")
+
+
+def revenue_by_pet_type(t: Tables) -> DataFrame:
+    """Sales to customers owning each pet type: a sale counts once per type its buyer owns,
+    never once per pet, so owners of several dogs do not multiply dog revenue."""
+    per_customer = _totals(t["fact_sales"], ["customer_id"])
+    owned = t["dim_pet"].select("customer_id", "type_id").distinct()
+    labelled = per_customer.join(owned, "customer_id").join(t["dim_pet_type"], "type_id")
+    grouped = _regroup(labelled, ["type_id", "type_name"])
+    return _finish(grouped, ["type_name", "sales_count", "revenue"], [_revenue_first(), *_asc("type_name")])
