@@ -2,17 +2,19 @@
 
 Layout under a warehouse root folder::
 
-    <root>/builds/<build_id>/<table>/   one Parquet folder per table of one build
-    <root>/CURRENT                      the build_id readers should use
+    <root>/builds/<build_id>/<table>/        one Parquet folder per table of one build
+    <root>/published/<time>-<build_id>       one marker per publication; the newest is current
 
 Every build writes into a new build folder and starts from empty, so a rerun gives the same
-rows and a stopped build leaves only an unreferenced folder behind. ``CURRENT`` is replaced in
-one rename after all tables are written and every check has passed; until then readers keep
-seeing the previous warehouse, or none.
+rows and a stopped build leaves only an unreferenced folder behind. A build is published by
+adding one marker file, in a single rename, after all tables are written and every check has
+passed; until then readers keep seeing the previous warehouse, or none. Nothing is overwritten
+or deleted, so earlier builds stay readable by their id.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -37,10 +39,10 @@ from snowfold.plans.model import (
     unloaded_records,
 )
 from snowfold.schema import ALL_TABLES, STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
-from snowfold.session import read_text_file, write_text_file
+from snowfold.session import list_dir, read_text_file, write_text_file
 from snowfold.sources.staging import SegmentedTable, csv_ingest
 
-CURRENT = "CURRENT"
+PUBLISHED = "published"
 # Written beside the fact: every staging record the fact did not take, with its reason.
 UNLOADED_TABLE = "unloaded_records"
 # Staging as the CSV ingest wrote it, in committed segments, when a build starts from files.
@@ -88,11 +90,16 @@ def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame) -> dict[str,
 
 
 def publish(spark: SparkSession, root: str, build_id: str) -> None:
-    write_text_file(spark, f"{root.rstrip('/')}/{CURRENT}", build_id)
+    """Adds a publication marker; markers sort by time, so the newest names the current build."""
+    stamp = f"{time.time_ns():020d}"
+    write_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{stamp}-{build_id}", build_id)
 
 
 def current_build(spark: SparkSession, root: str) -> str | None:
-    text = read_text_file(spark, f"{root.rstrip('/')}/{CURRENT}")
+    markers = [m for m in list_dir(spark, f"{root.rstrip('/')}/{PUBLISHED}") if not m.startswith(".")]
+    if not markers:
+        return None
+    text = read_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{max(markers)}")
     return text.strip() if text else None
 
 

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of dense-id steps are removed once their plans are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -75,19 +77,23 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small marker file in one step: to a hidden name first, then renamed in place."""
+    """Writes a new small file in one step: to a hidden name first, then renamed into place.
+
+    The target must not exist yet; nothing is overwritten.
+    """
     fs, hpath = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    fs.mkdirs(hpath.getParent())
     tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + "." + uuid.uuid4().hex)
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
     if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
+        raise OSError(f"could not write {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -107,10 +113,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this library created earlier in the same run (never a caller's path)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
