@@ -13,6 +13,7 @@ skipped, and the rest are loaded again from their CSV files.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ from snowfold.schema import STAGING_SCHEMA
 from snowfold.session import list_dir, path_exists
 from snowfold.sources.csv_files import read_csv_records
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = "segments"
 COMMITTED_MARKER = "_SUCCESS"
 
@@ -122,4 +125,6 @@ def csv_ingest(spark: SparkSession, root: str, files: Sequence[tuple[int, str]])
     if table.committed_segments():
         raise FileExistsError(f"staging table already exists at {root}")
     table.append(read_csv_records(spark, files), _segment_name(files) if files else None)
-    return table.read()
+    stored = table.read()
+    log.info("staging at %s holds %d records from %d files", root, stored.count(), len(files))
+    return stored
