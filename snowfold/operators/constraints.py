@@ -97,20 +97,28 @@ def _as_text(c: Column, data_type: str) -> Column:
 def check_unique(t: Tables) -> DataFrame:
     """One row (tbl, col, val, occurrences) per non-NULL value repeated in a unique column.
 
-    All unique columns of all tables are stacked as (tbl, col, value as text) and counted in
-    a single aggregation, so the check costs one shuffle however many columns it covers.
+    Id columns of all tables are stacked as numbers and the other unique columns as text, and
+    each stack is counted in one aggregation, so the check costs two shuffles however many
+    columns it covers; only repeated values are turned into text.
     """
-    parts = []
+    ids, texts = [], []
     for table in WAREHOUSE_TABLES:
         schema = WAREHOUSE_SCHEMAS[table]
         for col in [id_column(table)] + UNIQUE_COLUMNS.get(table, []):
             data_type = schema[col].dataType.simpleString()
-            parts.append(t[table].where(F.col(col).isNotNull()).select(
-                F.lit(table).alias("tbl"), F.lit(col).alias("col"), _as_text(F.col(col), data_type).alias("val")
-            ))
-    stacked = _union(parts)
-    counted = stacked.groupBy("tbl", "col", "val").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1)
+            values = t[table].where(F.col(col).isNotNull())
+            label = [F.lit(table).alias("tbl"), F.lit(col).alias("col")]
+            if data_type == "bigint":
+                ids.append(values.select(*label, F.col(col).alias("val")))
+            else:
+                texts.append(values.select(*label, _as_text(F.col(col), data_type).alias("val")))
+    repeated = []
+    for stack in (ids, texts):
+        counted = _union(stack).groupBy("tbl", "col", "val").agg(F.count(F.lit(1)).alias("occurrences"))
+        repeated.append(counted.where(F.col("occurrences") > 1).select(
+            "tbl", "col", F.col("val").cast("string").alias("val"), "occurrences"
+        ))
+    return repeated[0].unionByName(repeated[1])
 
 
 def check_foreign_key(t: Tables) -> DataFrame:
