@@ -99,10 +99,16 @@ def key_cardinality(staging: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def approx_key_cardinality(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of the same counts; 1% standard error keeps them well within 5%.
+# HyperLogLog sketch size: 2**14 buckets, about 0.8% standard error, well within 5%.
+SKETCH_LG_K = 14
 
-    The sketches merge map-side, so no distinct key set is ever shuffled or held in one task.
+
+def approx_key_cardinality(staging: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimates of the same counts.
+
+    Each task builds a fixed-size sketch and only sketches are merged, so no distinct key set
+    is ever shuffled or held in one task. Optional key parts are encoded so that NULL and a
+    value never collide.
     """
     keys = natural_keys(staging)
     parts = []
@@ -110,7 +116,7 @@ def approx_key_cardinality(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
         encoded = F.concat_ws("\u0000", F.col("k1"), F.coalesce(F.concat(F.lit("v"), F.col("k2")), F.lit("n")))
         parts.append(keys[name].agg(
             F.lit(name).alias("key_name"),
-            F.approx_count_distinct(encoded, rsd).cast("double").alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(encoded, lg_k)).cast("double").alias("approx_distinct"),
         ))
     return _union(parts)
 

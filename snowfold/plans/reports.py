@@ -293,13 +293,17 @@ def staging_row_count(staging: DataFrame) -> DataFrame:
     return staging.agg(F.count(F.lit(1)).alias("total_rows"))
 
 
-def approx_distinct_customers_by_quarter(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per quarter (HyperLogLog, 1% standard error)."""
-    sales = t["fact_sales"].select("customer_id", "date_id").join(
-        t["dim_date"].select("date_id", "year", "quarter"), "date_id"
-    )
-    estimated = sales.groupBy("year", "quarter").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+def approx_distinct_customers_by_quarter(t: Tables, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per quarter (HyperLogLog, about 0.8% error).
+
+    One sketch per sale date is built from the fact (fixed size, merged map-side), the
+    per-date sketches meet the calendar, and the sketches of a quarter are unioned, so a
+    customer buying on many days of a quarter still counts once.
+    """
+    per_date = t["fact_sales"].groupBy("date_id").agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
+    labelled = per_date.join(t["dim_date"].select("date_id", "year", "quarter"), "date_id")
+    estimated = labelled.groupBy("year", "quarter").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_customers")
     )
     return estimated.orderBy("year", "quarter")
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +78,18 @@ class TableWriter:
         return self.spark.read.parquet(self.path(name))
 
 
-def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame) -> dict[str, int]:
-    """Violation counts of the four checks, run as concurrent jobs; all zero when clean."""
+def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame | None) -> dict[str, int]:
+    """Violation counts of the four checks, run as concurrent jobs; all zero when clean.
+
+    With ``staging`` None the bounds check is left out (a caller that already ran it).
+    """
     checks = {
         "check_not_null": lambda: check_not_null(tables),
         "check_unique": lambda: check_unique(tables),
         "check_foreign_key": lambda: check_foreign_key(tables),
-        "check_bounds": lambda: check_bounds(staging),
     }
+    if staging is not None:
+        checks["check_bounds"] = lambda: check_bounds(staging)
     counts = run_concurrently(lambda name: (name, checks[name]().count()), list(checks))
     return dict(counts)
 
@@ -135,9 +140,13 @@ def build_warehouse(
     build_id = build_id or uuid.uuid4().hex
     writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
     stored_staging = staging if staging_stored else writer(STAGING_TABLE, conform_staging(staging))
-    tables = build_model(stored_staging, writer)
-    unloaded = writer(UNLOADED_TABLE, unloaded_records(stored_staging, tables, tables["fact_sales"]))
-    violations = run_checks(tables, stored_staging)
+    # The bounds check reads only staging, so it runs while the tables are built.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        bounds = pool.submit(lambda: check_bounds(stored_staging).count())
+        tables = build_model(stored_staging, writer)
+        unloaded = writer(UNLOADED_TABLE, unloaded_records(stored_staging, tables, tables["fact_sales"]))
+        violations = run_checks(tables, None)
+        violations["check_bounds"] = bounds.result()
     if any(violations.values()):
         raise BuildCheckFailed(violations)
     publish(spark, root, build_id)
