@@ -32,3 +32,22 @@ def test_scans_read_only_the_needed_columns(spark, sample_dir):
     df = queries.key_cardinality(spark, sample_dir)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert scans and all("product_description" not in s for s in scans)
+
+
+def test_first_record_dedup_limits_candidates_before_the_shuffle(spark, sample_dir):
+    from snowfold.plans import model
+
+    members = model.dimension_members(model.DIMENSIONS["dim_seller"], queries.mock_records(spark, sample_dir), {})
+    text = members._jdf.queryExecution().executedPlan().toString()
+    # One limit below the exchange (per map task) and one above it (per key).
+    assert text.count("WindowGroupLimit") >= 2
+
+
+def test_null_safe_lookups_stay_hash_joins(spark, sample_dir):
+    df = queries.fact_sales(spark, sample_dir)
+    from snowfold.plans import model
+
+    tables = queries.published_warehouse(spark, sample_dir)
+    text = model.build_fact(tables["staging_mock_data"], tables)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert df.count() == tables["fact_sales"].count()
