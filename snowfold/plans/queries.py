@@ -243,3 +243,5 @@ def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def prior_customer_drift(spark: SparkSession, folder: str) -> DataFrame:
     delivered = model.dimension_members(model.DIMENSIONS["dim_customer"], mock_records(spark, folder), {})
     return profile.prior_customer_drift(read_input(spark, folder, "prior_customers"), delivered)
+supplier_category_mix = _report(reports.supplier_category_mix)
+store_sales_span = _report(reports.store_sales_span)

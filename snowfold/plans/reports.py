@@ -316,3 +316,34 @@ def revenue_by_pet_type(t: Tables) -> DataFrame:
     labelled = per_customer.join(owned, "customer_id").join(t["dim_pet_type"], "type_id")
     grouped = _regroup(labelled, ["type_id", "type_name"])
     return _finish(grouped, ["type_name", "sales_count", "revenue"], [_revenue_first(), *_asc("type_name")])
+
+
+def supplier_category_mix(t: Tables) -> DataFrame:
+    """Per supplier and category pair of the products it supplies: sale count and revenue."""
+    per_product = _totals(t["fact_sales"], ["product_id"])
+    labelled = (
+        per_product.join(t["dim_product"].select("product_id", "supplier_id", "category_id"), "product_id")
+        .join(t["dim_supplier"].select("supplier_id", "supplier_name", "city"), "supplier_id")
+        .join(t["dim_product_category"].select("category_id", "category_name", "pet_category"), "category_id")
+    )
+    grouped = _regroup(labelled, ["supplier_id", "supplier_name", "city", "category_id", "category_name",
+                                  "pet_category"])
+    cols = ["supplier_name", "city", "category_name", "pet_category", "sales_count", "revenue"]
+    return _finish(grouped, cols, _asc("supplier_name", "city", "category_name", "pet_category"))
+
+
+def store_sales_span(t: Tables) -> DataFrame:
+    """Per store with sales: first and last sale date, the days between them, and sale dates."""
+    per_cell = t["fact_sales"].groupBy("store_id", "date_id").agg(F.count(F.lit(1)).alias("n"))
+    dated = per_cell.join(t["dim_date"].select("date_id", "full_date"), "date_id").join(
+        t["dim_store"].select("store_id", "store_name", "city"), "store_id"
+    )
+    span = dated.groupBy("store_id", "store_name", "city").agg(
+        F.min("full_date").alias("first_sale_date"),
+        F.max("full_date").alias("last_sale_date"),
+        F.count(F.lit(1)).alias("sale_days"),
+    )
+    return span.select(
+        "store_name", "city", "first_sale_date", "last_sale_date",
+        F.datediff("last_sale_date", "first_sale_date").alias("days_between"), "sale_days",
+    ).orderBy(*_asc("store_name", "city"))
