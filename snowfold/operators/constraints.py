@@ -175,13 +175,3 @@ def check_bounds(staging: DataFrame) -> DataFrame:
     ])
     flagged = staging.where(any_problem).select("file_no", "line_no", F.inline(found))
     return flagged.where(F.col("problem").isNotNull())
-
-
-def violations_summary(t: Tables, staging: DataFrame) -> dict[str, int]:
-    """Violation counts of all four checks, computed with one small action each."""
-    return {
-        "check_not_null": check_not_null(t).count(),
-        "check_unique": check_unique(t).count(),
-        "check_foreign_key": check_foreign_key(t).count(),
-        "check_bounds": check_bounds(staging).count(),
-    }

@@ -91,7 +91,7 @@ _SIMPLE_TYPES = {
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def struct_from_ddl(spec: str) -> T.StructType:
     """Builds a nullable StructType from "name type, ..." without needing a running session."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", spec.strip()):
@@ -103,34 +103,34 @@ def _struct(spec: str) -> T.StructType:
 
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
-    "dim_date": _struct("date_id bigint, full_date date, year int, month int, day int, quarter int"),
-    "dim_pet_type": _struct("type_id bigint, type_name string"),
-    "dim_pet_breed": _struct("breed_id bigint, breed_name string"),
-    "dim_customer": _struct(
+    "dim_date": struct_from_ddl("date_id bigint, full_date date, year int, month int, day int, quarter int"),
+    "dim_pet_type": struct_from_ddl("type_id bigint, type_name string"),
+    "dim_pet_breed": struct_from_ddl("breed_id bigint, breed_name string"),
+    "dim_customer": struct_from_ddl(
         "customer_id bigint, first_name string, last_name string, age int, email string,"
         " country string, postal_code string"
     ),
-    "dim_pet": _struct("pet_id bigint, customer_id bigint, pet_name string, type_id bigint, breed_id bigint"),
-    "dim_seller": _struct(
+    "dim_pet": struct_from_ddl("pet_id bigint, customer_id bigint, pet_name string, type_id bigint, breed_id bigint"),
+    "dim_seller": struct_from_ddl(
         "seller_id bigint, first_name string, last_name string, email string, country string,"
         " postal_code string"
     ),
-    "dim_store": _struct(
+    "dim_store": struct_from_ddl(
         "store_id bigint, store_name string, location string, city string, state string,"
         " country string, phone string, email string"
     ),
-    "dim_product_category": _struct("category_id bigint, category_name string, pet_category string"),
-    "dim_supplier": _struct(
+    "dim_product_category": struct_from_ddl("category_id bigint, category_name string, pet_category string"),
+    "dim_supplier": struct_from_ddl(
         "supplier_id bigint, supplier_name string, contact_name string, email string, phone string,"
         " address string, city string, country string"
     ),
-    "dim_product": _struct(
+    "dim_product": struct_from_ddl(
         "product_id bigint, product_name string, category_id bigint, supplier_id bigint,"
         " price decimal(10,2), quantity int, weight decimal(10,2), color string, size string,"
         " brand string, material string, description string, rating decimal(3,1), reviews int,"
         " release_date date, expiry_date date"
     ),
-    "fact_sales": _struct(
+    "fact_sales": struct_from_ddl(
         "sale_id bigint, customer_id bigint, seller_id bigint, product_id bigint, store_id bigint,"
         " date_id bigint, sale_quantity int, sale_total_price decimal(10,2)"
     ),

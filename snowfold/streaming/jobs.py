@@ -21,7 +21,7 @@ from snowfold.plans.model import (
     run_concurrently,
 )
 from snowfold.plans.warehouse import new_members
-from snowfold.schema import STAGING_SCHEMA, WAREHOUSE_SCHEMAS
+from snowfold.schema import STAGING_SCHEMA, WAREHOUSE_SCHEMAS, struct_from_ddl
 from snowfold.sources.csv_files import CSV_READ_OPTIONS, CSV_SCHEMA, number_records, with_source_path
 from snowfold.sources.staging import SegmentedTable
 from snowfold.streaming.sinks import append_once
@@ -133,7 +133,7 @@ def start_sales_by_date(
         .groupBy("sale_date")
         .agg(F.count(F.lit(1)).alias("records"), F.sum("total").alias("revenue"))
     )
-    table = SegmentedTable(spark, output_root, _schema(SALES_BY_DATE_SCHEMA))
+    table = SegmentedTable(spark, output_root, struct_from_ddl(SALES_BY_DATE_SCHEMA))
     table.create_if_absent()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -148,18 +148,12 @@ def start_sales_by_date(
 
 def current_sales_by_date(spark: SparkSession, output_root: str) -> DataFrame:
     """The latest running totals per date."""
-    table = SegmentedTable(spark, output_root, _schema(SALES_BY_DATE_SCHEMA))
+    table = SegmentedTable(spark, output_root, struct_from_ddl(SALES_BY_DATE_SCHEMA))
     newest = Window.partitionBy("sale_date").orderBy(F.col("epoch").desc())
     latest = table.read().withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
     return latest.select("sale_date", "records", "revenue")
 
 
-def _schema(ddl: str):
-    from snowfold.schema import _struct
-
-    return _struct(ddl)
-
-
 # --- fact append --------------------------------------------------------------------------
 
 
