@@ -1,9 +1,9 @@
 """Blank handling and text-to-type conversion.
 
 A value is *blank* when it is NULL or exactly ''. Values made only of spaces are not blank, and
-no function here trims, case-folds or normalises text. Conversions run under ANSI mode, so a
-non-blank value that does not convert raises instead of turning into NULL; the ``try_`` variants
-return NULL instead and are used by the checks that report such values.
+no function here trims, case-folds or normalises text. A non-blank value that does not convert
+(or overflows) raises an error and fails the query, whatever the session's ANSI setting; the
+``try_`` variants return NULL instead and are used by the checks that report such values.
 """
 
 from __future__ import annotations
@@ -43,19 +43,27 @@ def guarded(cond: Column, value: Column) -> Column:
     return F.when(cond, value)
 
 
+def _strict(text: str | Column, converted: Column, target: str) -> Column:
+    """The converted value, raising an error for non-blank text that did not convert."""
+    text = _col(text)
+    failed = ~is_blank(text) & converted.isNull()
+    message = F.concat(F.lit(f"cannot convert to {target}: '"), text, F.lit("'"))
+    return F.when(failed, F.raise_error(message)).otherwise(converted)
+
+
 def cast_int(c: str | Column) -> Column:
     """Text to a 32-bit integer; blank gives NULL, other non-integer text fails the query."""
-    return blank_to_null(c).cast("int")
+    return _strict(c, try_int(c), "int")
 
 
 def cast_decimal(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
     """Text to decimal(p, s), rounded half away from zero; overflow or bad text fails."""
-    return blank_to_null(c).cast(f"decimal({precision},{scale})")
+    return _strict(c, try_decimal(c, precision, scale), f"decimal({precision},{scale})")
 
 
 def parse_date(c: str | Column) -> Column:
     """Month/day/year text to a date; blank gives NULL, an invalid date fails."""
-    return F.to_date(blank_to_null(c), DATE_PATTERN)
+    return _strict(c, try_parse_date(c), "date")
 
 
 def try_int(c: str | Column) -> Column:

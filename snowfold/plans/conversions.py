@@ -49,7 +49,7 @@ def guarded_product_dates(records: DataFrame) -> DataFrame:
     """Release and expiry dates converted only where the text is present, else NULL."""
     return records.select(
         *POSITION,
-        *[guarded(non_blank(c), F.to_date(F.col(c), "M/d/yyyy")).alias(c)
+        *[guarded(non_blank(c), parse_date(c)).alias(c)
           for c in ("product_release_date", "product_expiry_date")],
     )
 

@@ -67,3 +67,14 @@ def test_concat_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([(None, "Lee"), ("", "Lee")], "a string, b string")
     out = [r["c"] for r in df.select(concat_strings("a", F.lit(" "), "b").alias("c")).collect()]
     assert out == [None, " Lee"]
+
+
+def test_bad_text_fails_even_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for expr, bad in [(cast_int, "x"), (lambda c: cast_decimal(c, 10, 2), "99999999.995"), (parse_date, "2/30/2021")]:
+            with pytest.raises(Exception):
+                one(spark, expr, bad)
+        assert one(spark, cast_int, "7") == 7
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
