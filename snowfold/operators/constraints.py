@@ -124,16 +124,21 @@ def check_unique(t: Tables) -> DataFrame:
 def check_foreign_key(t: Tables) -> DataFrame:
     """One row (tbl, col, val, occurrences) per non-NULL child key with no parent row.
 
-    Child keys of all references are stacked and counted in one aggregation (partial on the
-    map side, so a hot key costs one row per task), then meet the stacked parent ids in one
-    anti-join.
+    Each child table is read once, its key columns stacked into (col, parent, val) rows; the
+    values are counted in one aggregation (partial on the map side, so a hot key costs one row
+    per task) and meet the stacked parent ids in one anti-join.
     """
     children = []
-    for child, col, parent, _ in FOREIGN_KEYS:
-        children.append(t[child].where(F.col(col).isNotNull()).select(
-            F.lit(child).alias("tbl"), F.lit(col).alias("col"), F.lit(parent).alias("parent"),
-            F.col(col).cast("bigint").alias("val"),
-        ))
+    for child in sorted({c for c, _, _, _ in FOREIGN_KEYS}):
+        refs = [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child]
+        stacked = F.array(*[
+            F.struct(F.lit(col).alias("col"), F.lit(parent).alias("parent"), F.col(col).cast("bigint").alias("val"))
+            for col, parent in refs
+        ])
+        children.append(
+            t[child].select(F.inline(stacked)).where(F.col("val").isNotNull())
+            .select(F.lit(child).alias("tbl"), "col", "parent", "val")
+        )
     counted = _union(children).groupBy("tbl", "col", "parent", "val").agg(F.count(F.lit(1)).alias("occurrences"))
     parents = _union([
         t[parent].select(F.lit(parent).alias("parent"), F.col(parent_id).cast("bigint").alias("val"))

@@ -260,20 +260,28 @@ MEMBER_DIMENSIONS = [
 
 
 def members_without_sales(t: Tables) -> DataFrame:
-    parts = []
+    """Members of each fact-referenced dimension, and those no fact row references.
+
+    The fact is read once: its five ids are stacked as (tbl, id) rows and made distinct (partial
+    on the map side), then meet the stacked dimension ids in one join.
+    """
+    stacked = F.array(*[F.struct(F.lit(table).alias("tbl"), F.col(id_col).alias("id"))
+                        for table, id_col in MEMBER_DIMENSIONS])
+    sold = t["fact_sales"].select(F.inline(stacked)).distinct().withColumn("_sold", F.lit(True))
+    members = None
     for table, id_col in MEMBER_DIMENSIONS:
-        sold = t["fact_sales"].select(id_col).distinct()
-        flagged = t[table].select(id_col).join(sold.withColumn("_sold", F.lit(True)), id_col, "left")
-        parts.append(
-            flagged.agg(
-                F.lit(table).alias("tbl"),
-                F.count(F.lit(1)).alias("members"),
-                F.count_if(F.col("_sold").isNull()).alias("without_sales"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
+        part = t[table].select(F.lit(table).alias("tbl"), F.col(id_col).alias("id"))
+        members = part if members is None else members.unionAll(part)
+    flagged = members.join(sold, ["tbl", "id"], "left")
+    counted = flagged.groupBy("tbl").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col("_sold").isNull()).alias("without_sales")
+    )
+    # Every dimension gets its row, an empty one with zero counts.
+    names = t["fact_sales"].sparkSession.createDataFrame([(n,) for n, _ in MEMBER_DIMENSIONS], "tbl string")
+    out = names.join(counted, "tbl", "left").select(
+        "tbl", F.coalesce("members", F.lit(0)).alias("members"),
+        F.coalesce("without_sales", F.lit(0)).alias("without_sales"),
+    )
     return out.orderBy("tbl")
 
 

@@ -92,3 +92,9 @@ def test_upsert_with_null_optional_key_part(spark):
     again = insert_if_absent(existing, model.dimension_members(spec, staging(spark, record(2, 1, store_city="")), {}),
                              "dim_store")
     assert again.count() == 1 and again.where(F.col("city").isNull()).count() == 1
+
+
+def test_members_report_lists_empty_dimensions(spark, scratch_dir):
+    tables = build_warehouse(spark, staging(spark, record(1, 1, sale_date="")), os.path.join(scratch_dir, "wh"))
+    got = {r["tbl"]: (r["members"], r["without_sales"]) for r in reports.members_without_sales(tables).collect()}
+    assert got["dim_date"] == (0, 0) and got["dim_customer"] == (1, 1) and len(got) == 5
