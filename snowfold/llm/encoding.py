@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
-CACHE_PIECES = 800_000
+CACHE_PIECES = 600_000
 LONGEST_CACHED = 64
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")

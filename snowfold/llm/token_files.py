@@ -28,7 +28,7 @@ from snowfold.llm.tables import stored
 SHARD_BYTES = 24 << 20
 SHARD_DOCUMENTS = 1_000_000
 FOOTER = 16
-WHITE_SPACE = str.maketrans("\n\t\r", "   ")
+BATCH_DOCUMENTS = 1000
 
 
 def token_width(vocabulary_size: int, end_id: int) -> int:
@@ -36,13 +36,20 @@ def token_width(vocabulary_size: int, end_id: int) -> int:
     return 2 if vocabulary_size <= 1 << 16 and end_id < 1 << 8 else 4
 
 
+def words(text: str) -> list[str]:
+    """A text's pieces between white space, in lower case where that surely changes no token."""
+    text = text.replace("\n", " ").replace("\t", " ")
+    # A final sigma depends on its neighbours, and special tokens are told by their case.
+    return (text if "Σ" in text or "<|" in text else text.lower()).split(" ")
+
+
 def write_token_files(
     docs: DataFrame, folder: str, definition: str, *, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> None:
     """Writes every document's token ids and ``end_id`` to ``folder``, in ascending order of key.
 
-    The tokenizer (``definition`` is its JSON) must treat white space as a mere separator. A null
-    text is empty and so holds the end id alone; null keys come first; repeated rows are written
+    The tokenizer (``definition`` is its JSON) must ignore case, treat white space as a mere
+    separator and part letters from punctuation. A null text is empty and so holds the end id alone; null keys come first; repeated rows are written
     as often as they occur. The folder must not exist yet.
     """
     size = docs.agg(F.sum(F.octet_length(text)), F.count(F.lit(1))).first()
@@ -62,14 +69,22 @@ def write_token_files(
         cache = worker_cache("ids", hash(definition), width)
 
         def ids_of(part: list[str]) -> list[bytes]:
-            return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch(part, add_special_tokens=False)]
+            # A word before a comma or full stop has the ids that it has alone.
+            ended = [len(w) > 1 and w[-1] in ",." and w[:-1].isalpha() for w in part]
+            alone = [w[:-1] if e else w for w, e in zip(part, ended, strict=True)]
+            new = list({",", ".", *(w for w in alone if w not in cache)})
+            ids = {w: np.array(e.ids, kind).tobytes() for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
+            found = [ids[w] if w in ids else cache[w] for w in alone]
+            return [i + ids[w[-1]] if e else i for w, i, e in zip(part, found, ended, strict=True)]
 
         keys, ends, end = [], [], 0
-        for batch in batches:
-            split = [t.translate(WHITE_SPACE).split(" ") for t in batch.column(1).to_pylist()]
+        for batch in (b.slice(at, BATCH_DOCUMENTS) for b in batches for at in range(0, b.num_rows, BATCH_DOCUMENTS)):
+            split = [words(t) for t in batch.column(1).to_pylist()]
             once = fill(cache, {}, set().union(*split), ids_of)
-            lookup = (cache | once).__getitem__ if once else cache.__getitem__
-            records = [b"".join(map(lookup, p)) + last for p in split]
+            records = [
+                b"".join([once[w] if w in once else cache[w] for w in p] if once and not once.keys().isdisjoint(p) else map(cache.__getitem__, p)) + last
+                for p in split
+            ]
             keys.append(batch.column(0))
             tokens = np.fromiter(map(len, records), np.int64, len(records)) // width
             ends.append(end + np.cumsum(tokens))
