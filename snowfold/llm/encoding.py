@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
-CACHE_PIECES = 600_000
+CACHE_PIECES = 500_000
 LONGEST_CACHED = 64
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -40,9 +40,14 @@ def load_tokenizer(definition: str):
     return _tokenizers[key]
 
 
-def worker_cache(*key) -> dict:
-    """A dictionary that lives as long as this worker process."""
-    return _caches.setdefault(key, {})
+def worker_cache(*owner) -> dict:
+    """A dictionary that lives in this worker process until another owner asks for one.
+
+    A worker serves many jobs in turn, and its memory must hold the words of only one of them.
+    """
+    if owner not in _caches:
+        _caches.clear()
+    return _caches.setdefault(owner, {})
 
 
 def pieces(text: str) -> list[str]:

@@ -27,7 +27,7 @@ BANDS, ROWS = 32, 3
 #: Members of a block or group that one task takes; larger ones are dealt out in pairs of parts.
 BLOCK_MEMBERS = 200_000
 GROUP_MEMBERS = 20_000
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.Generator(np.random.PCG64(7))

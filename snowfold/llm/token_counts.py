@@ -64,7 +64,8 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tokenizer = table.value, load_tokenizer(definition)
-        cache, first_cache = worker_cache("counts", hash(definition)), worker_cache("first counts", hash(definition))
+        caches = worker_cache("counts", hash(definition))
+        cache, first_cache = caches.setdefault("spaced", {}), caches.setdefault("first", {})
         spaced, plain = _counts(tokenizer, spaced=True), _counts(tokenizer, spaced=False)
         for batch in batches:
             split = [pieces(value or "") for value in batch.column(1).to_pylist()]

@@ -26,7 +26,7 @@ from snowfold.llm.encoding import worker_cache
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 3_000
 BEGINNINGS = range(3, 8)
-CACHE_WORDS = 800_000
+CACHE_WORDS = 300_000
 
 #: Characters that stand for others.
 LOOKALIKES = {
