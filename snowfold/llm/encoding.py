@@ -11,11 +11,20 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
-CACHE_PIECES = 500_000
+CACHE_PIECES = 300_000
 LONGEST_CACHED = 64
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+# Byte-level tokenizers write the bytes of these letters, C3 and 9F to BF, as one character each:
+# themselves from A1 on (but for AD), and from U+0121 + (byte - 7F) below.
+_LETTER_BYTES = {
+    code: "Ã" + chr(byte if byte > 0xA0 and byte != 0xAD else 0x143 if byte == 0xAD else 0x121 + byte - 0x7F)
+    for code in range(0xDF, 0x100)
+    for byte in [code - 0x40]
+}
+
 _tokenizers: dict[int, object] = {}
 _caches: dict[tuple, dict] = {}
 
@@ -40,6 +49,32 @@ def load_tokenizer(definition: str):
     return _tokenizers[key]
 
 
+def word_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes lower-case words, plain ones by the tokenizer's model alone.
+
+    The steps before the model change nothing in a word of Latin letters but to write its bytes as
+    characters. Probe words show whether that holds for this tokenizer.
+    """
+    model = tokenizer.model
+
+    def direct(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word if word.isascii() else word.translate(_LETTER_BYTES))]
+
+    def whole(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    probes = ["word", "straße", "été", "niño", "xqzvkj"]
+    if [direct(w) for w in probes] != whole(probes):
+        return whole
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [bool(_PLAIN_WORD.fullmatch(w)) for w in words]
+        others = iter(whole([w for w, p in zip(words, plain, strict=True) if not p]))
+        return [direct(w) if p else next(others) for w, p in zip(words, plain, strict=True)]
+
+    return encode
+
+
 def worker_cache(*owner) -> dict:
     """A dictionary that lives in this worker process until another owner asks for one.
 

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snowfold.llm.encoding import fill, load_tokenizer, worker_cache
+from snowfold.llm.encoding import fill, load_tokenizer, word_encoder, worker_cache
 from snowfold.llm.tables import stored
 
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 16 << 20
 SHARD_DOCUMENTS = 1_000_000
 FOOTER = 16
 BATCH_DOCUMENTS = 1000
@@ -66,14 +66,14 @@ def write_token_files(
         tokenizer = load_tokenizer(definition)
         width = token_width(tokenizer.get_vocab_size(), end_id)
         kind, last = f"<u{width}", int(end_id).to_bytes(width, "little")
-        cache = worker_cache("ids", hash(definition), width)
+        cache, word_ids = worker_cache("ids", hash(definition), width), word_encoder(tokenizer)
 
         def ids_of(part: list[str]) -> list[bytes]:
             # A word before a comma or full stop has the ids that it has alone.
             ended = [len(w) > 1 and w[-1] in ",." and w[:-1].isalpha() for w in part]
             alone = [w[:-1] if e else w for w, e in zip(part, ended, strict=True)]
             new = list({",", ".", *(w for w in alone if w not in cache)})
-            ids = {w: np.array(e.ids, kind).tobytes() for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
+            ids = {w: np.array(i, kind).tobytes() for w, i in zip(new, word_ids(new), strict=True)}
             found = [ids[w] if w in ids else cache[w] for w in alone]
             return [i + ids[w[-1]] if e else i for w, i, e in zip(part, found, ended, strict=True)]
 
@@ -132,6 +132,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("reading")
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 shard = Shard(content.as_buffer())
