@@ -176,15 +176,18 @@ def file_count_check(records: DataFrame, load_files: DataFrame) -> DataFrame:
 
 
 def late_sales_by_file(records: DataFrame, load_files: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """Per delivered file: its records, those dated more than ``late_after_days`` before the file
-    was received, and the oldest sale date. Records are counted per file_no first (partial on the
-    map side), then meet the file list.
+    """Per file: its records, those dated more than ``late_after_days`` before the file was
+    received (by its UTC date), and the oldest sale date.
+
+    A delivered file without records has zeros; records of an unlisted file have no file name and
+    no late records. Records are counted per file and date before they meet the file list.
     """
     per_date = records.groupBy("file_no", parse_date("sale_date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
-    per_file = per_date.join(load_files.select("file_no", "file_name", "received_at"), "file_no")
-    late = F.col("d") < F.date_sub(F.to_date("received_at"), late_after_days)
+    received = F.to_date(F.date_trunc("day", F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))))
+    per_file = per_date.join(load_files.select("file_no", "file_name", received.alias("received")), "file_no", "full")
+    late = F.col("d") < F.date_sub("received", late_after_days)
     return per_file.groupBy("file_no", "file_name").agg(
-        F.sum("n").cast("bigint").alias("records"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_records"),
         F.min("d").alias("oldest_sale_date"),
     )

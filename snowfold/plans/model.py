@@ -374,21 +374,25 @@ def build_model(
     materialize: Callable[[str, DataFrame], DataFrame],
     tables: list[str] | None = None,
     concurrent_jobs: int = 8,
+    known: Tables | None = None,
 ) -> dict[str, DataFrame]:
     """Builds the eleven tables (or the requested ones and their parents) in dependency order.
 
+    Tables in ``known`` are used as they are.
+
     ``materialize(name, df)`` stores a table and returns it read back, so that later tables
     look up stored ids instead of recomputing the dimension plans. Tables of one dependency
     level are independent Spark jobs and are submitted from up to ``concurrent_jobs`` threads,
     so the scheduler can overlap their stages.
     """
-    built: dict[str, DataFrame] = {}
+    built: dict[str, DataFrame] = dict(known or {})
 
     def build_one(name: str) -> tuple[str, DataFrame]:
         df = build_fact(staging, built) if name == "fact_sales" else build_dimension(name, staging, built)
         return name, materialize(name, df)
 
-    for level in build_levels(required_tables(tables or BUILD_ORDER + ["fact_sales"])):
+    wanted = required_tables(tables or BUILD_ORDER + ["fact_sales"])
+    for level in build_levels([name for name in wanted if name not in built]):
         built.update(run_concurrently(build_one, level, concurrent_jobs))
     return built
 

@@ -1,9 +1,9 @@
 """Query entry points: each takes a session and the folder holding the input tables.
 
 The input folder holds ``mock_records`` (delivered records as parsed), ``load_files``,
-``prior_customers`` and ``prior_sellers`` as Parquet. Reports over the warehouse build it once
-per session and input folder, under the session's checkpoint folder, and then read the
-published tables.
+``prior_customers`` and ``prior_sellers`` as Parquet. Reports build the
+warehouse tables that they need once per session and state of the input files, under the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ from snowfold.plans.model import build_model
 from snowfold.plans.warehouse import (
     UNLOADED_TABLE,
     TableWriter,
+    WarehouseTables,
     append_to_warehouse,
     build_warehouse,
-    current_build,
     insert_if_absent,
-    read_published,
 )
 from snowfold.schema import STAGING_TABLE
-from snowfold.session import work_dir
+from snowfold.session import files_version, work_dir
 
-_PUBLISHED: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, WarehouseTables] = {}
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,20 +38,18 @@ def mock_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "mock_records")
 
 
-def published_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The warehouse built from a folder's records, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    root = _PUBLISHED.get(key)
-    if root is None or current_build(spark, root) is None:
-        root = work_dir(spark, "warehouse")
-        build_warehouse(spark, mock_records(spark, folder), root)
-        _PUBLISHED[key] = root
-    return read_published(spark, root)
+def warehouse_tables(spark: SparkSession, folder: str) -> WarehouseTables:
+    """The warehouse tables of a folder's records, built as far as queries of this session ask for them."""
+    path = f"{folder.rstrip('/')}/mock_records.parquet"
+    key = (spark.sparkContext.applicationId, path, files_version(spark, path))
+    if key not in _BUILT:
+        _BUILT[key] = WarehouseTables(spark, mock_records(spark, folder), work_dir(spark, "warehouse"))
+    return _BUILT[key]
 
 
 def _report(fn):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(published_warehouse(spark, folder))
+        return fn(warehouse_tables(spark, folder))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -84,30 +81,30 @@ members_without_sales = _report(reports.members_without_sales)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    tables = published_warehouse(spark, folder)
+    tables = warehouse_tables(spark, folder)
     return reports.table_row_counts(tables, tables[STAGING_TABLE])
 
 
-def warehouse_table(name: str):
+def _warehouse_table(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return published_warehouse(spark, folder)[name]
+        return warehouse_tables(spark, folder)[name]
 
     run.__name__ = name
-    run.__doc__ = f"The published {name} table built from the folder's records."
+    run.__doc__ = f"The {name} table built from the folder's records."
     return run
 
 
-dim_date = warehouse_table("dim_date")
-dim_pet_type = warehouse_table("dim_pet_type")
-dim_pet_breed = warehouse_table("dim_pet_breed")
-dim_customer = warehouse_table("dim_customer")
-dim_pet = warehouse_table("dim_pet")
-dim_seller = warehouse_table("dim_seller")
-dim_store = warehouse_table("dim_store")
-dim_product_category = warehouse_table("dim_product_category")
-dim_supplier = warehouse_table("dim_supplier")
-dim_product = warehouse_table("dim_product")
-fact_sales = warehouse_table("fact_sales")
+dim_date = _warehouse_table("dim_date")
+dim_pet_type = _warehouse_table("dim_pet_type")
+dim_pet_breed = _warehouse_table("dim_pet_breed")
+dim_customer = _warehouse_table("dim_customer")
+dim_pet = _warehouse_table("dim_pet")
+dim_seller = _warehouse_table("dim_seller")
+dim_store = _warehouse_table("dim_store")
+dim_product_category = _warehouse_table("dim_product_category")
+dim_supplier = _warehouse_table("dim_supplier")
+dim_product = _warehouse_table("dim_product")
+fact_sales = _warehouse_table("fact_sales")
 
 
 def raw_to_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,12 +153,12 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_customers_by_quarter(published_warehouse(spark, folder))
+    return reports.approx_distinct_customers_by_quarter(warehouse_tables(spark, folder))
 
 
 def _on_warehouse(fn):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(published_warehouse(spark, folder))
+        return fn(warehouse_tables(spark, folder))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -175,11 +172,11 @@ check_foreign_key = _on_warehouse(constraints.check_foreign_key)
 
 def unloaded_records(spark: SparkSession, folder: str) -> DataFrame:
     """Staging records the fact did not take, as written beside the fact by the build."""
-    return published_warehouse(spark, folder)[UNLOADED_TABLE]
+    return warehouse_tables(spark, folder)[UNLOADED_TABLE]
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    tables = published_warehouse(spark, folder)
+    tables = warehouse_tables(spark, folder)
     return model.load_reconciliation(tables[UNLOADED_TABLE], tables["fact_sales"])
 
 

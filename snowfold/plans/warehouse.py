@@ -74,10 +74,33 @@ class TableWriter:
         return f"{self.build_dir}/{name}"
 
     def __call__(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("errorifexists").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
 
+class WarehouseTables(dict):
+    """Warehouse tables of some records, each built with its parents when first asked for.
+
+    Nothing is checked or published here, so a record that breaks one table's rules spoils no
+    report that does without that table, and the checks can report on what they are given.
+    """
+
+    def __init__(self, spark: SparkSession, records: DataFrame, build_dir: str):
+        super().__init__()
+        self.records = conform_staging(records)
+        self.writer = TableWriter(spark, build_dir)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name == STAGING_TABLE:
+            self[name] = self.records
+        elif name == UNLOADED_TABLE:
+            fact = self["fact_sales"]
+            self[name] = self.writer(name, unloaded_records(self.records, self, fact))
+        else:
+            self.update(build_model(self.records, self.writer, [name], known=self))
+        return self[name]
+
+
 def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame | None) -> dict[str, int]:
     """Violation counts of the four checks, run as concurrent jobs; all zero when clean.
 

@@ -76,6 +76,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def files_version(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, length and modification time of a table's files; changes when they do."""
+    fs, hpath = _fs_path(spark, path)
+    return tuple(sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Writes a new small file in one step: to a hidden name first, then renamed into place.
 

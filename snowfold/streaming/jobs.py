@@ -22,7 +22,7 @@ from snowfold.plans.model import (
 )
 from snowfold.plans.warehouse import new_members
 from snowfold.schema import STAGING_SCHEMA, WAREHOUSE_SCHEMAS, struct_from_ddl
-from snowfold.sources.csv_files import CSV_READ_OPTIONS, CSV_SCHEMA, number_records, with_source_path
+from snowfold.sources.csv_files import CSV_READ_OPTIONS, CSV_SCHEMA, check_quotes, number_records, path_root, with_source_path
 from snowfold.sources.staging import SegmentedTable
 from snowfold.streaming.sinks import append_once
 
@@ -73,8 +73,13 @@ def start_staging_ingest(
     """
     table = SegmentedTable(spark, staging_root)
     listed = load_files.select(F.col("file_name").alias("_name"), F.col("file_no").alias("_file_no"))
+    watched_root = path_root(watched)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        # A micro-batch has files_per_batch files at most.
+        arrived = [row._path for row in batch.select("_path").distinct().collect()]
+        if arrived:
+            check_quotes(spark, [f"{watched_root}{path}" for path in arrived])
         append_once(table, epoch_id, lambda: number_records(batch, listed, "_name"))
 
     return _start(csv_stream(spark, watched, files_per_batch), handle, checkpoint,

@@ -47,7 +47,7 @@ def test_null_safe_lookups_stay_hash_joins(spark, sample_dir):
     df = queries.fact_sales(spark, sample_dir)
     from snowfold.plans import model
 
-    tables = queries.published_warehouse(spark, sample_dir)
+    tables = queries.warehouse_tables(spark, sample_dir)
     text = model.build_fact(tables["staging_mock_data"], tables)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert df.count() == tables["fact_sales"].count()

@@ -40,7 +40,7 @@ def test_approximate_cardinality_within_five_percent(spark, sample_dir):
 def test_approximate_quarterly_customers_within_five_percent(spark, sample_dir):
     from pyspark.sql import functions as F
 
-    tables = queries.published_warehouse(spark, sample_dir)
+    tables = queries.warehouse_tables(spark, sample_dir)
     exact = {
         (r["year"], r["quarter"]): r["n"]
         for r in tables["fact_sales"].join(tables["dim_date"], "date_id")
