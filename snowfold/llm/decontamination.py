@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from snowfold.llm.tables import bound, membership_filter, might_hold, stored
 
-#: Places of a window of eight words that a seed reads; each mask ignores two others.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
+#: Places of a window of eight words that a seed reads; each mask ignores two others,
+#: which together fall on every place of the stride.
+MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 4, 6, 7))
 SPAN = 8
 #: Documents are hashed at every third word, benchmark items at every word: ten equal words always meet.
 STRIDE = 3

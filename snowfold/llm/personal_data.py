@@ -93,6 +93,10 @@ def _written(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Personal data of every document: (key, n_<kind> ..., base_sha256, spans, n_discovered).
 
@@ -117,7 +121,7 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     found = discover(read)
     order = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     everything = F.array_sort(F.concat(F.transform("known", order), F.coalesce(F.col("found"), F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
+    counts = [_count(number).alias(f"n_{kind}") for number, kind in enumerate(PATTERNS)]
     return read.join(found, "row", "left").select(
         F.col("k").alias(key), *counts, F.sha2(_written(F.col("known")), 256).alias("base_sha256"), _written(everything).alias("spans"),
         F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_discovered"),
