@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 
 CACHE_PIECES = 300_000
 LONGEST_CACHED = 64
@@ -75,6 +77,13 @@ def word_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
     return encode
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts whose texts a worker can hold as Python strings."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def worker_cache(*owner) -> dict:
     """A dictionary that lives in this worker process until another owner asks for one.
 
@@ -82,6 +91,7 @@ def worker_cache(*owner) -> dict:
     """
     if owner not in _caches:
         _caches.clear()
+        pa.default_memory_pool().release_unused()
     return _caches.setdefault(owner, {})
 
 

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowfold.llm.encoding import worker_cache
+from snowfold.llm.encoding import small_batches, worker_cache
 
 #: Labelled documents that the model is fitted on, at most; which ones depends on their ids alone.
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 3_000
 BEGINNINGS = range(3, 8)
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
 
 #: Characters that stand for others.
 LOOKALIKES = {
@@ -54,7 +54,7 @@ def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for value in batch.column(0).to_pylist():
                 c = _CLASS[np.frombuffer(f"  {value or ''} ".encode("latin-1", "replace"), np.uint8)]
                 total += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=CLASSES**3)
@@ -238,7 +238,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, at = shared.value, names.index(text)
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [fitted.score(value or "") for value in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*names, column])
 
