@@ -46,9 +46,8 @@ def guarded(cond: Column, value: Column) -> Column:
 def _strict(text: str | Column, converted: Column, target: str) -> Column:
     """The converted value, raising an error for non-blank text that did not convert."""
     text = _col(text)
-    failed = ~is_blank(text) & converted.isNull()
     message = F.concat(F.lit(f"cannot convert to {target}: '"), text, F.lit("'"))
-    return F.when(failed, F.raise_error(message)).otherwise(converted)
+    return F.coalesce(converted, F.when(non_blank(text), F.raise_error(message)))
 
 
 def cast_int(c: str | Column) -> Column:

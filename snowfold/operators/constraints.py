@@ -121,9 +121,11 @@ def check_unique(t: Tables) -> DataFrame:
     return repeated[0].unionByName(repeated[1])
 
 
-def check_foreign_key(t: Tables) -> DataFrame:
+def check_foreign_key(t: Tables, parents_in: Tables | None = None) -> DataFrame:
     """One row (tbl, col, val, occurrences) per non-NULL child key with no parent row.
 
+    Parents are looked up in ``parents_in`` where that is given, as when only new rows are checked.
+
     Each child table is read once, its key columns stacked into (col, parent, val) rows; the
     values are counted in one aggregation (partial on the map side, so a hot key costs one row
     per task) and meet the stacked parent ids in one anti-join.
@@ -141,7 +143,7 @@ def check_foreign_key(t: Tables) -> DataFrame:
         )
     counted = _union(children).groupBy("tbl", "col", "parent", "val").agg(F.count(F.lit(1)).alias("occurrences"))
     parents = _union([
-        t[parent].select(F.lit(parent).alias("parent"), F.col(parent_id).cast("bigint").alias("val"))
+        (parents_in or t)[parent].select(F.lit(parent).alias("parent"), F.col(parent_id).cast("bigint").alias("val"))
         for parent, parent_id in sorted({(p, i) for _, _, p, i in FOREIGN_KEYS})
     ])
     orphans = counted.join(parents, ["parent", "val"], "left_anti")

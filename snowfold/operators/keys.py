@@ -71,3 +71,9 @@ def position_id(file_no: str = "file_no", line_no: str = "line_no") -> Column:
     value overflows (failing loudly under ANSI) only beyond 2**32 files.
     """
     return (F.col(file_no).cast("bigint") * F.lit(1 << 31) + F.col(line_no).cast("bigint")).cast("bigint")
+
+
+def source_position(position: str) -> list[Column]:
+    """The file_no and line_no that ``position_id`` made an id from."""
+    line_no = F.col(position).bitwiseAND(F.lit((1 << 31) - 1).cast("bigint"))
+    return [F.shiftright(position, 31).alias("file_no"), line_no.cast("int").alias("line_no")]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowfold.functions import blank_to_null, cast_int, non_blank, parse_date
+from snowfold.operators.keys import position_id, source_position
 from snowfold.schema import STAGING_TEXT_COLUMNS
 
 
@@ -34,33 +35,25 @@ def blank_profile(staging: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def _record_fingerprint() -> list[Column]:
-    """Two independent hashes of all fifty columns plus which of them are NULL."""
-    cols = [F.col(c) for c in STAGING_TEXT_COLUMNS]
-    null_mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return [F.xxhash64(*cols).alias("_h1"), F.hash(*reversed(cols)).alias("_h2"), null_mask.alias("_nulls")]
+def _record_digest() -> Column:
+    """SHA-256 of all fifty columns, each written with its length so that no two records read alike."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in STAGING_TEXT_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def duplicate_records(staging: DataFrame) -> DataFrame:
     """Groups of records equal in all fifty text columns: first position and group size.
 
-    Exact, but it avoids shuffling every full record: a narrow pass groups fingerprints
-    (two hashes and the NULL pattern) to find candidate groups, and only candidate records are
-    then grouped on their actual values, so a hash collision can add candidates but never
-    merge different records.
+    Records are told apart by a 256-bit digest, so only digests and positions are shuffled, after
+    counting them on the map side.
     """
-    fingerprinted = staging.select("file_no", "line_no", *STAGING_TEXT_COLUMNS, *_record_fingerprint())
-    fp = ["_h1", "_h2", "_nulls"]
-    candidates = fingerprinted.groupBy(*fp).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    repeated = fingerprinted.join(candidates, fp, "left_semi")
-    groups = repeated.groupBy(*fp, *STAGING_TEXT_COLUMNS).agg(
+    groups = staging.groupBy(_record_digest().alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("file_no", "line_no")).alias("_first"),
+        F.min(position_id()).alias("_first"),
     )
+    first_file, first_line = source_position("_first")
     return groups.where(F.col("copies") > 1).select(
-        F.col("_first.file_no").alias("first_file_no"),
-        F.col("_first.line_no").alias("first_line_no"),
-        "copies",
+        first_file.alias("first_file_no"), first_line.alias("first_line_no"), "copies"
     )
 
 

@@ -2,17 +2,18 @@
 
 Every dimension follows one recipe:
 
-1. keep the *eligible* records (key present; for dependent dimensions, parents resolved),
+1. keep the *eligible* records (key present; for dependent dimensions, the parents' keys too, since
+   the parents hold every key that is present),
 2. derive the natural key (optional key parts with '' turned into NULL first, so NULL and ''
    name the same member),
 3. keep one member per key, either as a distinct value or as the whole first eligible record in
    source order (file_no, then line_no),
-4. convert text to types only for the surviving record, so bad text in a discarded copy
-   cannot fail the build,
+4. convert text to types and look up parent ids only for the surviving record, so bad text in a
+   discarded copy cannot fail the build and only one record per member meets the parents,
 5. number the members densely in key order.
 
-The fact resolves each record's five natural keys to dimension ids with inner joins; records
-that miss any lookup are not loaded and are accounted for by ``resolve_sales``.
+Each record's five natural keys are resolved to dimension ids once, by ``resolve_sales``. Records
+that resolve all of them make the fact; the others are accounted for with the first key they miss.
 """
 
 from __future__ import annotations
@@ -33,12 +34,17 @@ from snowfold.functions import (
     parse_date,
 )
 from snowfold.operators.dedup import first_by_source_order
-from snowfold.operators.keys import dense_ids, position_id
+from snowfold.operators.keys import dense_ids, position_id, source_position
 from snowfold.operators.lookup import lookup_key
 from snowfold.schema import WAREHOUSE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
+# Stored once per build: every record with its dimension ids and outcome. The fact and the unloaded
+# records are the two halves of it.
+RESOLVED_SALES = "resolved_sales"
+UNLOADED_TABLE = "unloaded_records"
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -49,16 +55,15 @@ class DimensionSpec:
     keys: tuple[str, ...]
     optional_keys: tuple[str, ...]
     parents: tuple[str, ...]
-    candidates: Callable[[DataFrame, Tables], DataFrame]
-    first_record: bool
-    finish: Callable[[DataFrame], DataFrame] = lambda df: df
+    candidates: Callable[[DataFrame], DataFrame]
+    # The candidates' columns that name a member, of which the first record stays; none for
+    # dimensions of distinct values.
+    first_per: tuple[str, ...] = ()
+    finish: Callable[[DataFrame, Tables], DataFrame] = lambda df, _: df
 
     def columns(self) -> list[str]:
         return WAREHOUSE_SCHEMAS[self.table].fieldNames()
 
-    def key_pairs(self) -> list[tuple[str, str, bool]]:
-        return [(k, k, k in self.optional_keys) for k in self.keys]
-
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS[table]
@@ -68,7 +73,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
 # --- candidate records of each dimension -------------------------------------------------
 
 
-def _date_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _date_candidates(staging: DataFrame) -> DataFrame:
     # Distinct raw text first (pre-aggregated before the shuffle), then parse every distinct
     # value, so an unparsable date anywhere fails the build.
     raw = staging.where(non_blank("sale_date")).select("sale_date").distinct()
@@ -76,14 +81,14 @@ def _date_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     return dates.select("full_date", *[v.alias(k) for k, v in date_parts("full_date").items()])
 
 
-def _value_candidates(column: str, key: str) -> Callable[[DataFrame, Tables], DataFrame]:
-    def candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _value_candidates(column: str, key: str) -> Callable[[DataFrame], DataFrame]:
+    def candidates(staging: DataFrame) -> DataFrame:
         return staging.where(non_blank(column)).select(F.col(column).alias(key)).distinct()
 
     return candidates
 
 
-def _customer_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _customer_candidates(staging: DataFrame) -> DataFrame:
     return staging.where(non_blank("customer_email")).select(
         "file_no",
         "line_no",
@@ -96,11 +101,11 @@ def _customer_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     )
 
 
-def _customer_finish(df: DataFrame) -> DataFrame:
+def _customer_finish(df: DataFrame, _: Tables) -> DataFrame:
     return df.withColumn("age", cast_int("age"))
 
 
-def _seller_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _seller_candidates(staging: DataFrame) -> DataFrame:
     return staging.where(non_blank("seller_email")).select(
         "file_no",
         "line_no",
@@ -112,7 +117,7 @@ def _seller_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     )
 
 
-def _store_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _store_candidates(staging: DataFrame) -> DataFrame:
     return staging.where(non_blank("store_name")).select(
         "file_no",
         "line_no",
@@ -126,7 +131,7 @@ def _store_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     )
 
 
-def _category_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _category_candidates(staging: DataFrame) -> DataFrame:
     return (
         staging.where(non_blank("product_category"))
         .select(F.col("product_category").alias("category_name"), blank_to_null("pet_category").alias("pet_category"))
@@ -134,7 +139,7 @@ def _category_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     )
 
 
-def _supplier_candidates(staging: DataFrame, _: Tables) -> DataFrame:
+def _supplier_candidates(staging: DataFrame) -> DataFrame:
     return staging.where(non_blank("supplier_name")).select(
         "file_no",
         "line_no",
@@ -148,19 +153,23 @@ def _supplier_candidates(staging: DataFrame, _: Tables) -> DataFrame:
     )
 
 
-def _pet_candidates(staging: DataFrame, dims: Tables) -> DataFrame:
-    records = staging.where(non_blank("customer_pet_name")).select(
+def _pet_candidates(staging: DataFrame) -> DataFrame:
+    named = staging.where(non_blank("customer_pet_name", "customer_email", "customer_pet_type", "customer_pet_breed"))
+    return named.select(
         "file_no", "line_no", "customer_email", "customer_pet_type", "customer_pet_breed",
         F.col("customer_pet_name").alias("pet_name"),
     )
-    records = lookup_key(records, dims["dim_customer"], [("customer_email", "email", False)], "customer_id")
-    records = lookup_key(records, dims["dim_pet_type"], [("customer_pet_type", "type_name", False)], "type_id")
-    records = lookup_key(records, dims["dim_pet_breed"], [("customer_pet_breed", "breed_name", False)], "breed_id")
-    return records.select("file_no", "line_no", "customer_id", "pet_name", "type_id", "breed_id")
 
 
-def _product_candidates(staging: DataFrame, dims: Tables) -> DataFrame:
-    records = staging.where(non_blank("product_name")).select(
+def _pet_finish(df: DataFrame, dims: Tables) -> DataFrame:
+    df = lookup_key(df, dims["dim_customer"], [("customer_email", "email", False)], "customer_id")
+    df = lookup_key(df, dims["dim_pet_type"], [("customer_pet_type", "type_name", False)], "type_id")
+    df = lookup_key(df, dims["dim_pet_breed"], [("customer_pet_breed", "breed_name", False)], "breed_id")
+    return df.select("customer_id", "pet_name", "type_id", "breed_id")
+
+
+def _product_candidates(staging: DataFrame) -> DataFrame:
+    return staging.where(non_blank("product_name", "product_category", "supplier_name")).select(
         "file_no",
         "line_no",
         "product_name",
@@ -176,22 +185,13 @@ def _product_candidates(staging: DataFrame, dims: Tables) -> DataFrame:
         blank_to_null("product_description").alias("description"),
         "product_rating", "product_reviews", "product_release_date", "product_expiry_date",
     )
-    records = lookup_key(
-        records,
-        dims["dim_product_category"],
-        [("product_category", "category_name", False), ("_pet_category", "pet_category", True)],
-        "category_id",
-    )
-    records = lookup_key(
-        records,
-        dims["dim_supplier"],
-        [("supplier_name", "supplier_name", False), ("_supplier_city", "city", True)],
-        "supplier_id",
-    )
-    return records.drop("product_category", "_pet_category", "supplier_name", "_supplier_city")
 
 
-def _product_finish(df: DataFrame) -> DataFrame:
+def _product_finish(df: DataFrame, dims: Tables) -> DataFrame:
+    category = [("product_category", "category_name", False), ("_pet_category", "pet_category", True)]
+    supplier = [("supplier_name", "supplier_name", False), ("_supplier_city", "city", True)]
+    df = lookup_key(df, dims["dim_product_category"], category, "category_id")
+    df = lookup_key(df, dims["dim_supplier"], supplier, "supplier_id")
     return df.select(
         "product_name", "category_id", "supplier_id",
         cast_decimal("product_price", 10, 2).alias("price"),
@@ -208,23 +208,22 @@ def _product_finish(df: DataFrame) -> DataFrame:
 DIMENSIONS: dict[str, DimensionSpec] = {
     spec.table: spec
     for spec in [
-        DimensionSpec("dim_date", "date_id", ("full_date",), (), (), _date_candidates, False),
-        DimensionSpec("dim_pet_type", "type_id", ("type_name",), (), (),
-                      _value_candidates("customer_pet_type", "type_name"), False),
+        DimensionSpec("dim_date", "date_id", ("full_date",), (), (), _date_candidates),
+        DimensionSpec("dim_pet_type", "type_id", ("type_name",), (), (), _value_candidates("customer_pet_type", "type_name")),
         DimensionSpec("dim_pet_breed", "breed_id", ("breed_name",), (), (),
-                      _value_candidates("customer_pet_breed", "breed_name"), False),
-        DimensionSpec("dim_customer", "customer_id", ("email",), (), (), _customer_candidates, True,
-                      _customer_finish),
-        DimensionSpec("dim_seller", "seller_id", ("email",), (), (), _seller_candidates, True),
-        DimensionSpec("dim_store", "store_id", ("store_name", "city"), ("city",), (), _store_candidates, True),
-        DimensionSpec("dim_product_category", "category_id", ("category_name", "pet_category"),
-                      ("pet_category",), (), _category_candidates, False),
-        DimensionSpec("dim_supplier", "supplier_id", ("supplier_name", "city"), ("city",), (),
-                      _supplier_candidates, True),
-        DimensionSpec("dim_pet", "pet_id", ("customer_id", "pet_name"), (),
-                      ("dim_customer", "dim_pet_type", "dim_pet_breed"), _pet_candidates, True),
+                      _value_candidates("customer_pet_breed", "breed_name")),
+        DimensionSpec("dim_customer", "customer_id", ("email",), (), (), _customer_candidates, ("email",), _customer_finish),
+        DimensionSpec("dim_seller", "seller_id", ("email",), (), (), _seller_candidates, ("email",)),
+        DimensionSpec("dim_store", "store_id", ("store_name", "city"), ("city",), (), _store_candidates,
+                      ("store_name", "city")),
+        DimensionSpec("dim_product_category", "category_id", ("category_name", "pet_category"), ("pet_category",), (),
+                      _category_candidates),
+        DimensionSpec("dim_supplier", "supplier_id", ("supplier_name", "city"), ("city",), (), _supplier_candidates,
+                      ("supplier_name", "city")),
+        DimensionSpec("dim_pet", "pet_id", ("customer_id", "pet_name"), (), ("dim_customer", "dim_pet_type", "dim_pet_breed"),
+                      _pet_candidates, ("customer_email", "pet_name"), _pet_finish),
         DimensionSpec("dim_product", "product_id", ("product_name", "brand"), ("brand",),
-                      ("dim_product_category", "dim_supplier"), _product_candidates, True, _product_finish),
+                      ("dim_product_category", "dim_supplier"), _product_candidates, ("product_name", "brand"), _product_finish),
     ]
 }
 
@@ -237,10 +236,10 @@ BUILD_ORDER = [
 
 def dimension_members(spec: DimensionSpec, staging: DataFrame, dims: Tables) -> DataFrame:
     """One typed row per natural key, without ids yet."""
-    candidates = spec.candidates(staging, dims)
-    if spec.first_record:
-        candidates = first_by_source_order(candidates, spec.keys).drop("file_no", "line_no")
-    return spec.finish(candidates)
+    members = spec.candidates(staging)
+    if spec.first_per:
+        members = first_by_source_order(members, spec.first_per).drop("file_no", "line_no")
+    return spec.finish(members, dims)
 
 
 def number_members(spec: DimensionSpec, members: DataFrame, start: int | Column = 1) -> DataFrame:
@@ -255,75 +254,53 @@ def build_dimension(name: str, staging: DataFrame, dims: Tables) -> DataFrame:
 
 # --- the fact ----------------------------------------------------------------------------
 
-FACT_LOOKUPS = ["customer", "seller", "product", "store", "date"]
-
+def resolve_sales(staging: DataFrame, dims: Tables) -> DataFrame:
+    """Every record as a sale with its outcome: 'loaded', or the first lookup it fails.
 
-def _sale_records(staging: DataFrame) -> DataFrame:
-    return staging.select(
-        "file_no", "line_no", "customer_email", "seller_email", "product_name",
+    Lookups are tried in the order customer, seller, product, store, date; a blank key simply fails
+    its own. Repeated records are sales of their own. Quantity and total are converted for loaded
+    sales alone, so bad text in a record that doesn't load fails nothing.
+    """
+    sales = staging.select(
+        position_id().alias("sale_id"), "customer_email", "seller_email", "product_name",
         blank_to_null("product_brand").alias("_brand"),
         "store_name",
         blank_to_null("store_city").alias("_store_city"),
-        "sale_date", "sale_quantity", "sale_total_price",
-    )
-
-
-def _lookups(records: DataFrame, dims: Tables, how: str) -> DataFrame:
-    records = lookup_key(records, dims["dim_customer"], [("customer_email", "email", False)], "customer_id", how)
-    records = lookup_key(records, dims["dim_seller"], [("seller_email", "email", False)], "seller_id", how)
-    records = lookup_key(
-        records, dims["dim_product"], [("product_name", "product_name", False), ("_brand", "brand", True)],
-        "product_id", how,
+        parse_date("sale_date").alias("_sale_date"),
+        "sale_quantity", "sale_total_price",
     )
-    records = lookup_key(
-        records, dims["dim_store"], [("store_name", "store_name", False), ("_store_city", "city", True)],
-        "store_id", how,
+    lookups = {
+        "customer": [("customer_email", "email", False)],
+        "seller": [("seller_email", "email", False)],
+        "product": [("product_name", "product_name", False), ("_brand", "brand", True)],
+        "store": [("store_name", "store_name", False), ("_store_city", "city", True)],
+        "date": [("_sale_date", "full_date", False)],
+    }
+    failed = []
+    for name, pairs in lookups.items():
+        sales = lookup_key(sales, dims[f"dim_{name}"], pairs, f"{name}_id", "left")
+        failed.append(F.when(F.col(f"{name}_id").isNull(), name))
+    loaded = F.col("outcome") == "loaded"
+    return sales.withColumn("outcome", F.coalesce(*failed, F.lit("loaded"))).select(
+        "sale_id", *[f"{name}_id" for name in lookups],
+        F.when(loaded, cast_int("sale_quantity")).alias("sale_quantity"),
+        F.when(loaded, cast_decimal("sale_total_price", 10, 2)).alias("sale_total_price"),
+        "outcome",
     )
-    records = records.withColumn("_sale_date", parse_date("sale_date"))
-    return lookup_key(records, dims["dim_date"], [("_sale_date", "full_date", False)], "date_id", how)
 
 
-def build_fact(staging: DataFrame, dims: Tables) -> DataFrame:
-    """One fact row per record that resolves all five keys; repeated records load each time."""
-    records = _sale_records(staging).where(non_blank("sale_date", "customer_email", "seller_email"))
-    resolved = _lookups(records, dims, "inner")
-    fact = resolved.select(
-        position_id().alias("sale_id"),
-        "customer_id", "seller_id", "product_id", "store_id", "date_id",
-        cast_int("sale_quantity").alias("sale_quantity"),
-        cast_decimal("sale_total_price", 10, 2).alias("sale_total_price"),
-    )
-    return _conform(fact, "fact_sales")
-
-
-def resolve_sales(staging: DataFrame, dims: Tables) -> DataFrame:
-    """Every record with its outcome: 'loaded', or the first fact lookup it fails.
-
-    Lookups are tried in the order customer, seller, product, store, date, as left joins so
-    no record is lost; a blank key simply fails its own lookup.
-    """
-    resolved = _lookups(_sale_records(staging), dims, "left")
-    outcome = (
-        F.when(F.col("customer_id").isNull(), "customer")
-        .when(F.col("seller_id").isNull(), "seller")
-        .when(F.col("product_id").isNull(), "product")
-        .when(F.col("store_id").isNull(), "store")
-        .when(F.col("date_id").isNull(), "date")
-        .otherwise("loaded")
-    )
-    return resolved.select("file_no", "line_no", outcome.alias("outcome"))
-
+def sale_tables(resolved: DataFrame) -> dict[str, DataFrame]:
+    """The fact, and the records that it did not take with their reasons, of resolved sales."""
+    unloaded = resolved.where("outcome != 'loaded'")
+    return {
+        "fact_sales": _conform(resolved.where("outcome = 'loaded'"), "fact_sales"),
+        UNLOADED_TABLE: unloaded.select(*source_position("sale_id"), F.col("outcome").alias("reason")),
+    }
 
-def unloaded_records(staging: DataFrame, dims: Tables, fact: DataFrame) -> DataFrame:
-    """Records the fact did not take, each with the first lookup it failed.
 
-    Only records missing from the fact (an anti-join on the narrow position id) go through the
-    left-join lookups, so accounting costs one narrow shuffle instead of five wide ones.
-    """
-    missing = staging.withColumn("_sale_id", position_id()).join(
-        fact.select(F.col("sale_id").alias("_sale_id")), "_sale_id", "left_anti"
-    )
-    return resolve_sales(missing, dims).select("file_no", "line_no", F.col("outcome").alias("reason"))
+def build_fact(staging: DataFrame, dims: Tables) -> DataFrame:
+    """One fact row per record that resolves all five keys."""
+    return sale_tables(resolve_sales(staging, dims))["fact_sales"]
 
 
 def load_reconciliation(unloaded: DataFrame, fact: DataFrame) -> DataFrame:
@@ -378,7 +355,7 @@ def build_model(
 ) -> dict[str, DataFrame]:
     """Builds the eleven tables (or the requested ones and their parents) in dependency order.
 
-    Tables in ``known`` are used as they are.
+    Tables in ``known`` are used as they are. The unloaded records come with the fact.
 
     ``materialize(name, df)`` stores a table and returns it read back, so that later tables
     look up stored ids instead of recomputing the dimension plans. Tables of one dependency
@@ -387,13 +364,15 @@ def build_model(
     """
     built: dict[str, DataFrame] = dict(known or {})
 
-    def build_one(name: str) -> tuple[str, DataFrame]:
-        df = build_fact(staging, built) if name == "fact_sales" else build_dimension(name, staging, built)
-        return name, materialize(name, df)
+    def build_one(name: str) -> dict[str, DataFrame]:
+        if name == "fact_sales":
+            return sale_tables(materialize(RESOLVED_SALES, resolve_sales(staging, built)))
+        return {name: materialize(name, build_dimension(name, staging, built))}
 
     wanted = required_tables(tables or BUILD_ORDER + ["fact_sales"])
     for level in build_levels([name for name in wanted if name not in built]):
-        built.update(run_concurrently(build_one, level, concurrent_jobs))
+        for tables in run_concurrently(build_one, level, concurrent_jobs):
+            built.update(tables)
     return built
 
 

@@ -5,11 +5,14 @@ Layout under a warehouse root folder::
     <root>/builds/<build_id>/<table>/        one Parquet folder per table of one build
     <root>/published/<time>-<build_id>       one marker per publication; the newest is current
 
-Every build writes into a new build folder and starts from empty, so a rerun gives the same
-rows and a stopped build leaves only an unreferenced folder behind. A build is published by
-adding one marker file, in a single rename, after all tables are written and every check has
-passed; until then readers keep seeing the previous warehouse, or none. Nothing is overwritten
-or deleted, so earlier builds stay readable by their id.
+A marker lists the build folders whose rows make up the warehouse: a full build lists itself, an
+append adds its own folder, which holds nothing but the new rows, to those listed before. So an
+append costs what is new, and a full build from time to time gathers many small folders into one.
+
+Every build writes into a new folder, so a rerun gives the same rows and a stopped build leaves
+only an unreferenced folder behind. The marker is added, in a single rename, after all tables are
+written and every check has passed; until then readers keep seeing the previous warehouse, or
+none. Nothing is overwritten or deleted, so earlier warehouses stay readable by their markers.
 """
 
 from __future__ import annotations
@@ -31,21 +34,21 @@ from snowfold.operators.constraints import (
 from snowfold.plans.model import (
     BUILD_ORDER,
     DIMENSIONS,
-    build_fact,
+    RESOLVED_SALES,
+    UNLOADED_TABLE,
     build_levels,
     build_model,
     dimension_members,
     number_members,
+    resolve_sales,
     run_concurrently,
-    unloaded_records,
+    sale_tables,
 )
-from snowfold.schema import ALL_TABLES, STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
+from snowfold.schema import STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
 from snowfold.session import list_dir, read_text_file, write_text_file
 from snowfold.sources.staging import SegmentedTable, csv_ingest
 
 PUBLISHED = "published"
-# Written beside the fact: every staging record the fact did not take, with its reason.
-UNLOADED_TABLE = "unloaded_records"
 # Staging as the CSV ingest wrote it, in committed segments, when a build starts from files.
 INGESTED_STAGING = "staging_ingest"
 
@@ -93,23 +96,24 @@ class WarehouseTables(dict):
     def __missing__(self, name: str) -> DataFrame:
         if name == STAGING_TABLE:
             self[name] = self.records
-        elif name == UNLOADED_TABLE:
-            fact = self["fact_sales"]
-            self[name] = self.writer(name, unloaded_records(self.records, self, fact))
         else:
-            self.update(build_model(self.records, self.writer, [name], known=self))
+            wanted = "fact_sales" if name == UNLOADED_TABLE else name
+            self.update(build_model(self.records, self.writer, [wanted], known=self))
         return self[name]
 
 
-def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame | None) -> dict[str, int]:
+def run_checks(
+    tables: Mapping[str, DataFrame], staging: DataFrame | None, whole: Mapping[str, DataFrame] | None = None
+) -> dict[str, int]:
     """Violation counts of the four checks, run as concurrent jobs; all zero when clean.
 
-    With ``staging`` None the bounds check is left out (a caller that already ran it).
+    With ``staging`` None the bounds check is left out (a caller that already ran it). ``whole``
+    holds the tables to find parents in when ``tables`` are only the new rows of an append.
     """
     checks = {
         "check_not_null": lambda: check_not_null(tables),
         "check_unique": lambda: check_unique(tables),
-        "check_foreign_key": lambda: check_foreign_key(tables),
+        "check_foreign_key": lambda: check_foreign_key(tables, whole),
     }
     if staging is not None:
         checks["check_bounds"] = lambda: check_bounds(staging)
@@ -117,33 +121,39 @@ def run_checks(tables: Mapping[str, DataFrame], staging: DataFrame | None) -> di
     return dict(counts)
 
 
-def publish(spark: SparkSession, root: str, build_id: str) -> None:
-    """Adds a publication marker; markers sort by time, so the newest names the current build."""
+def publish(spark: SparkSession, root: str, build_ids: Sequence[str]) -> None:
+    """Adds a marker that makes these builds together the current warehouse; markers sort by time."""
     stamp = f"{time.time_ns():020d}"
-    write_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{stamp}-{build_id}", build_id)
+    write_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{stamp}-{build_ids[-1]}", "\n".join(build_ids))
 
 
-def current_build(spark: SparkSession, root: str) -> str | None:
+def current_builds(spark: SparkSession, root: str) -> list[str]:
+    """The builds that make up the current warehouse, oldest first; none before the first one."""
     markers = [m for m in list_dir(spark, f"{root.rstrip('/')}/{PUBLISHED}") if not m.startswith(".")]
     if not markers:
-        return None
-    text = read_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{max(markers)}")
-    return text.strip() if text else None
+        return []
+    return (read_text_file(spark, f"{root.rstrip('/')}/{PUBLISHED}/{max(markers)}") or "").split()
 
 
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The published tables, staging included, as DataFrames."""
-    build_id = current_build(spark, root)
-    if build_id is None:
+    build_ids = current_builds(spark, root)
+    if not build_ids:
         raise FileNotFoundError(f"no warehouse published under {root}")
-    base = f"{root.rstrip('/')}/builds/{build_id}"
-    tables = {name: spark.read.parquet(f"{base}/{name}") for name in WAREHOUSE_TABLES + [UNLOADED_TABLE]}
-    ingested = SegmentedTable(spark, f"{base}/{INGESTED_STAGING}")
-    if ingested.committed_segments():
-        tables[STAGING_TABLE] = ingested.read()
-    else:
-        tables[STAGING_TABLE] = spark.read.parquet(f"{base}/{STAGING_TABLE}")
-    return {name: tables[name] for name in ALL_TABLES + [UNLOADED_TABLE]}
+    return _read_builds(spark, root, build_ids)
+
+
+def _read_builds(spark: SparkSession, root: str, build_ids: Sequence[str]) -> dict[str, DataFrame]:
+    folders = [f"{root.rstrip('/')}/builds/{build_id}" for build_id in build_ids]
+    staged = []
+    for folder in folders:
+        ingested = SegmentedTable(spark, f"{folder}/{INGESTED_STAGING}")
+        segments = [f"{ingested.segments_dir}/{name}" for name in ingested.committed_segments()]
+        staged += segments or [f"{folder}/{STAGING_TABLE}"]
+    tables = {STAGING_TABLE: spark.read.schema(STAGING_SCHEMA).parquet(*staged)}
+    for name in BUILD_ORDER:
+        tables[name] = spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
+    return tables | sale_tables(spark.read.parquet(*[f"{folder}/{RESOLVED_SALES}" for folder in folders]))
 
 
 def build_warehouse(
@@ -167,13 +177,12 @@ def build_warehouse(
     with ThreadPoolExecutor(max_workers=1) as pool:
         bounds = pool.submit(lambda: check_bounds(stored_staging).count())
         tables = build_model(stored_staging, writer)
-        unloaded = writer(UNLOADED_TABLE, unloaded_records(stored_staging, tables, tables["fact_sales"]))
         violations = run_checks(tables, None)
         violations["check_bounds"] = bounds.result()
     if any(violations.values()):
         raise BuildCheckFailed(violations)
-    publish(spark, root, build_id)
-    return {STAGING_TABLE: stored_staging, **tables, UNLOADED_TABLE: unloaded}
+    publish(spark, root, [build_id])
+    return {STAGING_TABLE: stored_staging, **tables}
 
 
 def build_from_files(
@@ -193,36 +202,49 @@ def build_from_files(
 def append_to_warehouse(
     spark: SparkSession, new_staging: DataFrame, root: str, build_id: str | None = None
 ) -> dict[str, DataFrame]:
-    """Appends a later delivery to the published warehouse as a new build.
+    """Appends a later delivery to the published warehouse and returns the whole of it.
 
-    Staging gains the new records; each dimension gains only members whose natural key is new
-    (NULL matching NULL in optional key parts), numbered after the current largest id, so
-    existing members and ids never change; the new records that resolve add facts. The result
-    is written as a new build, checked and then published, so readers switch over at once.
+    Only new rows are written: the records, the members whose natural key is new and the sales that
+    resolve. They are checked and then published together with the builds before them, so
+    readers switch over at once.
     """
+    before = current_builds(spark, root)
     previous = read_published(spark, root)
     build_id = build_id or uuid.uuid4().hex
     writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
-    new_staging = conform_staging(new_staging)
-    stored_new = writer("_new_staging", new_staging)
-    staging = writer(STAGING_TABLE, previous[STAGING_TABLE].unionByName(stored_new))
-    tables: dict[str, DataFrame] = {}
+    staging = writer(STAGING_TABLE, conform_staging(new_staging))
+    added = added_rows(previous, staging, writer)
+    whole = {name: previous[name].unionByName(added[name]) for name in WAREHOUSE_TABLES}
+    # New members have new keys and ids by the way they are chosen. A sale's id is its record's
+    # position, so a file that is delivered again meets stored sales in its own range of positions.
+    span = added["fact_sales"].agg(F.min("sale_id").alias("first"), F.max("sale_id").alias("last")).first()
+    met = previous["fact_sales"].where(F.col("sale_id").between(span["first"], span["last"]))
+    violations = run_checks(added, staging, whole)
+    violations["repeated_sales"] = met.join(added["fact_sales"].select("sale_id"), "sale_id", "left_semi").count()
+    if any(violations.values()):
+        raise BuildCheckFailed(violations)
+    publish(spark, root, [*before, build_id])
+    return read_published(spark, root)
+
 
-    def append_members(name: str) -> tuple[str, DataFrame]:
-        members = dimension_members(DIMENSIONS[name], stored_new, tables)
-        return name, writer(name, insert_if_absent(previous[name], members, name))
+def added_rows(previous: Mapping[str, DataFrame], staging: DataFrame, writer: TableWriter) -> dict[str, DataFrame]:
+    """What new records add to each warehouse table, and those of them that don't load.
+
+    Each dimension gains only members whose natural key is new (NULL matching NULL in optional key
+    parts), numbered after the current largest id, so existing members and ids never change.
+    """
+    added: dict[str, DataFrame] = {}
+    whole: dict[str, DataFrame] = {}
+
+    def add_members(name: str) -> tuple[str, DataFrame]:
+        members = dimension_members(DIMENSIONS[name], staging, whole)
+        return name, writer(name, new_members(previous[name], members, name))
 
     for level in build_levels(BUILD_ORDER):
-        tables.update(run_concurrently(append_members, level))
-    new_facts = writer("_new_facts", build_fact(stored_new, tables))
-    tables["fact_sales"] = writer("fact_sales", previous["fact_sales"].unionByName(new_facts))
-    new_unloaded = unloaded_records(stored_new, tables, new_facts)
-    unloaded = writer(UNLOADED_TABLE, previous[UNLOADED_TABLE].unionByName(new_unloaded))
-    violations = run_checks(tables, staging)
-    if any(violations.values()):
-        raise BuildCheckFailed(violations)
-    publish(spark, root, build_id)
-    return {STAGING_TABLE: staging, **tables, UNLOADED_TABLE: unloaded}
+        for name, rows in run_concurrently(add_members, level):
+            added[name] = rows
+            whole[name] = previous[name].unionByName(rows)
+    return added | sale_tables(writer(RESOLVED_SALES, resolve_sales(staging, whole)))
 
 
 def insert_if_absent(existing: DataFrame, members: DataFrame, table: str) -> DataFrame:
@@ -252,6 +274,6 @@ def new_members(existing: DataFrame, members: DataFrame, table: str) -> DataFram
 
 
 __all__ = [
-    "BuildCheckFailed", "TableWriter", "append_to_warehouse", "build_warehouse", "conform_staging",
-    "current_build", "insert_if_absent", "publish", "read_published", "run_checks", "WAREHOUSE_TABLES",
+    "BuildCheckFailed", "TableWriter", "added_rows", "append_to_warehouse", "build_warehouse", "conform_staging",
+    "current_builds", "insert_if_absent", "publish", "read_published", "run_checks", "WAREHOUSE_TABLES",
 ]

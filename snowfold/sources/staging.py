@@ -49,10 +49,11 @@ class SegmentedTable:
             path = jvm.org.apache.hadoop.fs.Path(self.segments_dir)
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
-    def committed_segments(self) -> list[str]:
+    def committed_segments(self, prefix: str = "") -> list[str]:
+        """Names of the committed segments; only those with the given start are looked into."""
         return [
             name for name in list_dir(self.spark, self.segments_dir)
-            if not name.startswith((".", "_"))
+            if name.startswith(prefix) and not name.startswith((".", "_"))
             and path_exists(self.spark, f"{self.segments_dir}/{name}/{COMMITTED_MARKER}")
         ]
 

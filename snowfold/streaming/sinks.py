@@ -21,7 +21,7 @@ def append_once(table: SegmentedTable, epoch_id: int, build: Callable[[], DataFr
     whether anything was written.
     """
     name = epoch_segment(epoch_id)
-    if any(seg.startswith(name + "-") for seg in table.committed_segments()):
+    if table.committed_segments(f"{name}-"):
         return False
     table.append(build(), f"{name}-{_attempt()}")
     return True

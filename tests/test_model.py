@@ -174,7 +174,7 @@ def test_pet_parents_resolve_before_the_first_record(built):
 
 
 def test_every_record_has_one_outcome(built):
-    unloaded = model.unloaded_records(built["staging"], built, built["fact_sales"])
+    unloaded = built["unloaded_records"]
     reasons = {(r["file_no"], r["line_no"]): r["reason"] for r in unloaded.collect()}
     assert reasons[(6, 1)] == "customer" and reasons[(6, 2)] == "seller"
     assert reasons[(6, 5)] == "product" and reasons[(6, 4)] == "store" and reasons[(6, 3)] == "date"

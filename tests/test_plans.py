@@ -22,10 +22,10 @@ def test_report_plans_stay_in_the_jvm(spark, sample_dir, name):
 
 
 def test_sales_are_aggregated_before_they_are_joined(spark, sample_dir):
-    df = queries.revenue_by_seller(spark, sample_dir)
-    df.collect()
-    text = plan_text(df)
-    assert "HashAggregate" in text and "partial_sum" in text
+    lines = queries.revenue_by_seller(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {name: next(i for i, line in enumerate(lines) if name in line) for name in ("Join", "sum(sale_total_price")}
+    # Operators further down in the text run first.
+    assert depth["Join"] < depth["sum(sale_total_price"]
 
 
 def test_scans_read_only_the_needed_columns(spark, sample_dir):
@@ -43,6 +43,17 @@ def test_first_record_dedup_limits_candidates_before_the_shuffle(spark, sample_d
     assert text.count("WindowGroupLimit") >= 2
 
 
+@pytest.mark.parametrize("name", ["dim_pet", "dim_product"])
+def test_parents_are_looked_up_after_the_first_record_is_chosen(spark, sample_dir, name):
+    from snowfold.plans import model
+
+    tables = queries.warehouse_tables(spark, sample_dir)
+    parents = {parent: tables[parent] for parent in model.DIMENSIONS[name].parents}
+    members = model.dimension_members(model.DIMENSIONS[name], tables["staging_mock_data"], parents)
+    lines = members._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert max(i for i, line in enumerate(lines) if "Join" in line) < next(i for i, line in enumerate(lines) if "Window" in line)
+
+
 def test_null_safe_lookups_stay_hash_joins(spark, sample_dir):
     df = queries.fact_sales(spark, sample_dir)
     from snowfold.plans import model

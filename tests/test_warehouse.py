@@ -13,7 +13,7 @@ from snowfold.plans.warehouse import (
     append_to_warehouse,
     build_from_files,
     build_warehouse,
-    current_build,
+    current_builds,
     insert_if_absent,
     read_published,
 )
@@ -38,12 +38,12 @@ def test_header_only_files_give_twelve_zero_counts(spark, scratch_dir):
 def test_failed_build_keeps_the_previous_warehouse(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     build_warehouse(spark, staging(spark, record(1, 1)), root)
-    before = current_build(spark, root)
+    before = current_builds(spark, root)
     with pytest.raises(BuildCheckFailed):
         build_warehouse(spark, staging(spark, record(1, 1, customer_postal_code="9" * 21)), root)
     with pytest.raises(Exception):
         build_warehouse(spark, staging(spark, record(1, 1, sale_date="13/40/2020")), root)
-    assert current_build(spark, root) == before
+    assert current_builds(spark, root) == before
     assert counts(read_published(spark, root))["fact_sales"] == 1
 
 
@@ -62,13 +62,32 @@ def test_append_adds_only_new_members_and_keeps_ids(spark, scratch_dir):
     assert after["dim_store"].count() == 2
 
 
+def stored_files(folder: str) -> dict[str, int]:
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs}
+
+
+def test_append_leaves_old_files_alone_and_writes_only_new_rows(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    build_warehouse(spark, staging(spark, record(1, 1), record(1, 2, customer_email="b@x")), root, "first")
+    before = stored_files(root)
+    append_to_warehouse(spark, staging(spark, record(2, 1, customer_email="c@x"), record(2, 2, sale_date="")), root, "second")
+    after = stored_files(root)
+    assert {path: after.get(path) for path in before} == before
+    written = {t: spark.read.parquet(f"{root}/builds/second/{t}").count()
+               for t in ("dim_customer", "dim_store", "resolved_sales", STAGING_TABLE)}
+    assert written == {"dim_customer": 1, "dim_store": 0, "resolved_sales": 2, STAGING_TABLE: 2}
+    whole = read_published(spark, root)
+    assert whole["fact_sales"].count() == 3
+    assert [tuple(r) for r in whole["unloaded_records"].collect()] == [(2, 2, "date")]
+
+
 def test_appending_the_same_files_twice_is_refused(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     build_warehouse(spark, staging(spark, record(1, 1)), root)
-    published = current_build(spark, root)
+    published = current_builds(spark, root)
     with pytest.raises(BuildCheckFailed):
         append_to_warehouse(spark, staging(spark, record(1, 1)), root)
-    assert current_build(spark, root) == published
+    assert current_builds(spark, root) == published
 
 
 def test_insert_if_absent_is_idempotent(spark):
