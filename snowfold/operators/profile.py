@@ -148,6 +148,42 @@ def product_category_conflicts(staging: DataFrame) -> DataFrame:
     return per_product.where(F.col("pairs") > 1)
 
 
+# The natural key of each entity: its first part must be present, '' in the second one means NULL.
+ENTITY_KEYS = {
+    "customer": ("customer_email", None),
+    "seller": ("seller_email", None),
+    "product": ("product_name", "product_brand"),
+    "store": ("store_name", "store_city"),
+    "supplier": ("supplier_name", "supplier_city"),
+}
+
+
+def column_dependencies(staging: DataFrame) -> DataFrame:
+    """Per entity and text column: keys with a value, and keys whose records hold different values.
+
+    A key's values differ when the smallest and the largest of their 64-bit hashes do, so every
+    key costs a fixed number of bytes, however many records and values it has.
+    """
+    found = []
+    for entity, (first, second) in ENTITY_KEYS.items():
+        keys = [F.col(first).alias("_k1"), (blank_to_null(second) if second else F.lit(None).cast("string")).alias("_k2")]
+        hashes = staging.where(non_blank(first)).select(
+            *keys, *[F.when(non_blank(c), F.xxhash64(c)).alias(c) for c in STAGING_TEXT_COLUMNS]
+        )
+        per_key = hashes.groupBy("_k1", "_k2").agg(
+            *[f(c).alias(f"{c}_{f.__name__}") for c in STAGING_TEXT_COLUMNS for f in (F.min, F.max)]
+        )
+        counts = per_key.agg(*[
+            F.struct(
+                F.lit(entity).alias("key_name"), F.lit(c).alias("column_name"), F.count(f"{c}_min").alias("filled_keys"),
+                F.count_if(F.col(f"{c}_min") != F.col(f"{c}_max")).alias("conflicting_keys"),
+            ).alias(c)
+            for c in STAGING_TEXT_COLUMNS
+        ])
+        found.append(counts.select(F.inline(F.array(*STAGING_TEXT_COLUMNS))))
+    return _union(found)
+
+
 def file_count_check(records: DataFrame, load_files: DataFrame) -> DataFrame:
     """Files whose declared record count differs from the records loaded, and unlisted files."""
     loaded = records.groupBy("file_no").agg(F.count(F.lit(1)).alias("loaded_rows"))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from snowfold.functions import non_blank
 from snowfold.operators import constraints, profile, typed
 from snowfold.operators.keys import dense_ids
-from snowfold.plans import conversions, model, reports
+from snowfold.plans import buying, conversions, model, reports
 from snowfold.plans.model import build_model
 from snowfold.plans.warehouse import (
     UNLOADED_TABLE,
     TableWriter,
     WarehouseTables,
+    added_rows,
     append_to_warehouse,
     build_warehouse,
     insert_if_absent,
@@ -135,6 +136,7 @@ duplicate_records = _on_records(profile.duplicate_records)
 key_cardinality = _on_records(profile.key_cardinality)
 approx_key_cardinality = _on_records(profile.approx_key_cardinality)
 customer_conflicts = _on_records(profile.customer_conflicts)
+column_dependencies = _on_records(profile.column_dependencies)
 product_category_conflicts = _on_records(profile.product_category_conflicts)
 typed_records = _on_records(typed.typed_records)
 check_bounds = _on_records(constraints.check_bounds)
@@ -203,18 +205,33 @@ seller_insert_if_absent.__name__ = "seller_insert_if_absent"
 seller_insert_if_absent.__doc__ = "Inserts unseen seller emails into the stored seller dimension."
 
 
+def _deliveries(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The records of the initial load and those of the later delivery."""
+    files = read_input(spark, folder, "load_files")
+    return [
+        mock_records(spark, folder).join(files.where(F.col("batch_no") == batch).select("file_no"), "file_no", "left_semi")
+        for batch in (1, 2)
+    ]
+
+
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Builds from the first delivery, appends the later one, and counts the tables."""
-    records = mock_records(spark, folder)
-    files = read_input(spark, folder, "load_files").select("file_no", "batch_no")
-    first = records.join(files.where(F.col("batch_no") == 1).select("file_no"), "file_no", "left_semi")
-    later = records.join(files.where(F.col("batch_no") == 2).select("file_no"), "file_no", "left_semi")
+    first, later = _deliveries(spark, folder)
     root = work_dir(spark, "incremental")
     build_warehouse(spark, first, root)
     tables = append_to_warehouse(spark, later, root)
     return reports.table_row_counts(tables, tables[STAGING_TABLE])
 
 
+def quarter_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly figures that the later delivery changes, before and after; nothing is published."""
+    first, later = _deliveries(spark, folder)
+    before = build_model(first, TableWriter(spark, work_dir(spark, "before")))
+    added = added_rows(before, later, TableWriter(spark, work_dir(spark, "added")))
+    dates = before["dim_date"].unionByName(added["dim_date"])
+    return buying.quarter_restatement(before, {"fact_sales": added["fact_sales"], "dim_date": dates})
+
+
 # --- conversions of every record, one cleaning rule each ----------------------------------
 
 project_rename = _on_records(conversions.customer_projection)
@@ -240,5 +257,15 @@ def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def prior_customer_drift(spark: SparkSession, folder: str) -> DataFrame:
     delivered = model.dimension_members(model.DIMENSIONS["dim_customer"], mock_records(spark, folder), {})
     return profile.prior_customer_drift(read_input(spark, folder, "prior_customers"), delivered)
+
+
 supplier_category_mix = _report(reports.supplier_category_mix)
 store_sales_span = _report(reports.store_sales_span)
+repeat_buyers_by_quarter = _report(buying.repeat_buyers_by_quarter)
+customer_retention = _report(buying.customer_retention)
+customer_email_variants = _report(buying.customer_email_variants)
+
+
+def sales_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the wide table of all sales and returns it as stored."""
+    return TableWriter(spark, work_dir(spark, "flat"))("sales_flat", buying.sales_flat(warehouse_tables(spark, folder)))
