@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowfold.schema import STAGING_SCHEMA
-from snowfold.session import list_dir, path_exists
+from snowfold.session import list_dir, path_exists, write_text_file
 from snowfold.sources.csv_files import read_csv_records
 
 log = logging.getLogger(__name__)
 
 SEGMENTS = "segments"
 COMMITTED_MARKER = "_SUCCESS"
+# A text file beside the segments with the number of records that the first import loaded.
+RECORD_COUNT = "record_count"
 
 
 class SegmentedTable:
@@ -120,12 +122,14 @@ def csv_ingest(spark: SparkSession, root: str, files: Sequence[tuple[int, str]])
     """Reads the ordered file list into a new staging table and returns it.
 
     A malformed record fails the job before the table's only segment is committed, so no
-    staging table is published.
+    staging table is published. The number of loaded records is left in ``<root>/record_count``.
     """
     table = SegmentedTable(spark, root)
     if table.committed_segments():
         raise FileExistsError(f"staging table already exists at {root}")
     table.append(read_csv_records(spark, files), _segment_name(files) if files else None)
     stored = table.read()
-    log.info("staging at %s holds %d records from %d files", root, stored.count(), len(files))
+    records = stored.count()
+    write_text_file(spark, f"{table.root}/{RECORD_COUNT}", str(records))
+    log.info("staging at %s holds %d records from %d files", root, records, len(files))
     return stored

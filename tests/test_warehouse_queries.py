@@ -99,3 +99,6 @@ def test_quoted_newlines_and_quotes_still_load(spark, scratch_dir):
     with open(path, "w") as f:
         f.write(",".join(STAGING_TEXT_COLUMNS) + "\n" + line + "\n" + line + "\n")
     assert [r["supplier_country"] for r in read_csv_records(spark, [(1, path)]).collect()] == ['two\nlines, "quoted"'] * 2
+    csv_ingest(spark, f"{scratch_dir}/staging", [(1, path)])
+    with open(f"{scratch_dir}/staging/record_count") as f:
+        assert f.read() == "2"
