@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         around = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = _ordered(around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        # Edges from the smaller node already; repeated ones change no minimum and end below.
+        larger = around.join(least, "a").where("b > a").select(F.col("least").alias("a"), "b")
         lowest = larger.groupBy("b").agg(F.min("a").alias("least"))
         below = larger.join(lowest, "b")
         smaller = below.select("a", F.col("least").alias("b")).unionAll(below.select("b", "least"))
