@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from snowfold.llm.tables import bound, membership_filter, might_hold, stored
 
-#: Places of a window of eight words that a seed reads; each mask ignores two others,
-#: which together fall on every place of the stride.
-MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 4, 6, 7))
+#: Places of a window of eight words that a seed reads. Wherever two words of thirteen differ,
+#: one of the masks ignores them in some window.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
-#: Documents are hashed at every third word, benchmark items at every word: ten equal words always meet.
-STRIDE = 3
 #: An overlap has so many words, or the whole item if that is shorter; so many of them may differ.
 WINDOW = 13
 SUBSTITUTIONS = 2
@@ -30,11 +28,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: Column, stride: int) -> Column:
-    """(hash, at) for every mask at every ``stride``-th window; a short text has one of all its words."""
+def seeds(words: Column) -> Column:
+    """(hash, at) for every mask at every window; a short text has one of all its words."""
 
     def windows(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - SPAN, F.lit(0)), F.lit(stride))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - SPAN, F.lit(0)))
 
         def masked(mask: tuple[int, ...], number: int) -> Column:
             return F.transform(
@@ -71,10 +69,10 @@ def find_overlaps(
         benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("item_words")).where("size(item_words) > 0"),
         "benchmark",
     )
-    wanted_seeds = wanted.select("item", F.explode(seeds(F.col("item_words"), 1)).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at"))
+    wanted_seeds = wanted.select("item", F.explode(seeds(F.col("item_words"))).alias("s")).select("item", "s.hash", F.col("s.at").alias("item_at"))
     rows = docs.select(F.col(key).alias("k"), document_hash(key, text).alias("row_hash"), F.col(text).alias("t"))
 
-    given = rows.select("row_hash", F.explode(seeds(word_hashes(F.col("t")), STRIDE)).alias("s")).select("row_hash", "s.hash", "s.at")
+    given = rows.select("row_hash", F.explode(seeds(word_hashes(F.col("t")))).alias("s")).select("row_hash", "s.hash", "s.at")
     hits = stored(
         might_hold(given, F.col("hash"), membership_filter(F.col("hash"), wanted_seeds))
         .join(wanted_seeds, "hash")

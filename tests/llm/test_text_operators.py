@@ -123,6 +123,17 @@ def test_benchmark_passages_are_found_with_changed_words(spark, docs, empty):
     assert decontaminate(docs, benchmark.limit(0)).count() == docs.count() and find_overlaps(empty, benchmark).count() == 0
 
 
+def test_any_two_words_of_thirteen_may_differ(spark):
+    item = [f"word{i}" for i in range(13)]
+    rows = [
+        " ".join(["before"] * shift + [w if at not in (i, j) else "other" for at, w in enumerate(item)] + ["after"] * 9)
+        for i in range(13) for j in range(i, 13) for shift in range(3)
+    ]
+    given = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in find_overlaps(given, benchmark).collect()} == set(range(len(rows)))
+
+
 def test_personal_data(spark, empty):
     # Invented identifiers.
     texts = [
