@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -134,6 +135,22 @@ def test_any_two_words_of_thirteen_may_differ(spark):
     assert {r.doc_id for r in find_overlaps(given, benchmark).collect()} == set(range(len(rows)))
 
 
+def test_short_items_are_found_whole(spark):
+    rows, expected = [], set()
+    items = {width: [f"item{width}word{i}" for i in range(width)] for width in range(1, 13)}
+    for width, item in items.items():
+        most = 2 if width == 12 else width // 6
+        for changes in range(most + 2):
+            for places in combinations(range(width), changes):
+                for shift in (0, 1, 5):
+                    if changes <= most:
+                        expected.add((len(rows), width))
+                    rows.append(" ".join(["before"] * shift + [w if at not in places else "other" for at, w in enumerate(item)] + ["after"] * 9))
+    given = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(width, " ".join(item)) for width, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_overlaps(given, benchmark).collect()} == expected
+
+
 def test_personal_data(spark, empty):
     # Invented identifiers.
     texts = [
