@@ -199,15 +199,8 @@ def _dealt(rows: DataFrame, group: str, parts: DataFrame) -> DataFrame:
     return rows.join(parts, group, "left").withColumn("cell", F.explode(cells)).drop("parts", group)
 
 
-def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, row_hash, n_shingles, component_id) of every document.
-
-    Documents link when they share at least 75% of the union of their five-word shingles;
-    ``component_id`` is the smallest key that links reach. Documents without words link with
-    nothing. Repeated rows and rows with a repeated key are documents like others; null keys take
-    part, and a group of nothing else has a null id. ``row_hash`` tells rows with the same key
-    apart.
-    """
+def linked_groups(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(k, row_hash, size, component) of every document; ``component`` is a hash of its group, null without words."""
     kind = docs.schema[key].dataType.simpleString()
     given = docs.select(F.col(key).alias("k"), F.xxhash64(F.col(key), F.col(text)).alias("row_hash"), F.col(text).alias("t"))
     schema = f"k {kind}, row_hash long, size long, node long, bands array<long>, point binary"
@@ -236,7 +229,19 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     checked = _dealt(texts, "component", large).select("cell", "node", "t").repartition("cell").sortWithinPartitions("cell")
     links = connected_components(checked.mapInArrow(_check_groups, "a long, b long"))
 
-    linked = sketches.select("k", "row_hash", "size", "node").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sketches.join(links, "node", "left").select("k", "row_hash", "size", F.coalesce("component", "node").alias("component"))
+
+
+def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, row_hash, n_shingles, component_id) of every document.
+
+    Documents link when they share at least 75% of the union of their five-word shingles;
+    ``component_id`` is the smallest key that links reach. Documents without words link with
+    nothing. Repeated rows and rows with a repeated key are documents like others; null keys take
+    part, and a group of nothing else has a null id. ``row_hash`` tells rows with the same key
+    apart.
+    """
+    linked = linked_groups(docs, key, text)
     smallest = linked.where("component is not null").groupBy("component").agg(F.min("k").alias("smallest"))
     return linked.join(smallest, "component", "left").select(
         F.col("k").alias(key), "row_hash", F.col("size").alias("n_shingles"), F.when(F.col("component").isNull(), F.col("k")).otherwise(F.col("smallest")).alias("component_id")
@@ -248,9 +253,9 @@ def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
 
     Documents without words are groups of their own. A row that is repeated in full stays once.
     """
-    found = similar_groups(docs, key=key, text=text)
-    own = F.when(F.col("n_shingles") == 0, F.col("row_hash"))
-    kept = found.groupBy("component_id", own).agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("row_hash"))).alias("least"))
+    # Keys may be null or repeated, so groups are told apart by their hash.
+    own = F.when(F.col("component").isNull(), F.col("row_hash"))
+    kept = linked_groups(docs, key, text).groupBy("component", own).agg(F.min(F.struct(F.col("k").isNull(), F.col("k"), F.col("row_hash"))).alias("least"))
     kept = kept.select(F.col("least.row_hash").alias("_row"))
     marked = docs.withColumn("_row", F.xxhash64(F.col(key), F.col(text)))
     return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

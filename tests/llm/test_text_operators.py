@@ -112,6 +112,13 @@ def test_similar_groups_equal_brute_force(spark, docs, empty):
     assert similar_groups(empty).count() == 0
 
 
+def test_different_texts_stay_whatever_their_keys(spark):
+    different = [prose(500 + i, 40) for i in range(6)]
+    rows = [*((None, t) for t in different[:3]), *((7, t) for t in different[3:]), (None, different[0] + " end"), (8, different[4])]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6 and {r.text.removesuffix(" end") for r in kept} == set(different)
+
+
 def test_benchmark_passages_are_found_with_changed_words(spark, docs, empty):
     item = prose(77, 40).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
