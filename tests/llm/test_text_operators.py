@@ -203,6 +203,17 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\n\none two three\n\nfour five", 2: "", 3: "Only text x y", 4: "Only text z"}
 
 
+def main_texts_of(spark, pages: list[str]) -> list[str]:
+    """Main texts of pages that are all on one host, in their order."""
+    given = spark.createDataFrame([(i, "http://a/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(given).orderBy("page_id").collect()]
+
+
+def test_text_beside_an_article_stays_unless_repeated(spark):
+    page = "<body><div>All rights are reserved by us</div><div>{}</div><article>Teaser {}</article></body>"
+    assert main_texts_of(spark, [page.format(prose(i, 30), i) for i in range(2)]) == [f"{prose(i, 30)}\n\nTeaser {i}" for i in range(2)]
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(1)
     streams = [[rng.choice("abc") for _ in range(rng.randrange(30))] for _ in range(6)]
