@@ -214,6 +214,12 @@ def test_text_beside_an_article_stays_unless_repeated(spark):
     assert main_texts_of(spark, [page.format(prose(i, 30), i) for i in range(2)]) == [f"{prose(i, 30)}\n\nTeaser {i}" for i in range(2)]
 
 
+def test_copies_of_a_page_keep_their_main_text(spark):
+    page = "<body><div>All rights are reserved by us</div><p>{}</p></body>"
+    texts = [prose(1, 80), prose(1, 80), prose(1, 80) + " end", prose(2, 80)]
+    assert main_texts_of(spark, [page.format(t) for t in texts]) == texts
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(1)
     streams = [[rng.choice("abc") for _ in range(rng.randrange(30))] for _ in range(6)]
