@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snowfold.llm import toxicity
+from snowfold.llm import page_text, toxicity
 from snowfold.llm.chat_format import format_preferences
 from snowfold.llm.decontamination import decontaminate, find_overlaps
 from snowfold.llm.encoding import load_tokenizer, tokenizer_json
@@ -220,6 +220,16 @@ def test_copies_of_a_page_keep_their_main_text(spark):
     assert main_texts_of(spark, [page.format(t) for t in texts]) == texts
 
 
+def test_texts_do_not_depend_on_how_a_host_is_dealt_out(spark, monkeypatch):
+    page = "<body><div>Rights of partner {0} are reserved by partner {0}</div><p>{1}</p></body>"
+    texts = [prose(i // 2 if i < 8 else i, 60) for i in range(40)]
+    pages = [page.format(i % 20, text) for i, text in enumerate(texts)]
+    whole = main_texts_of(spark, pages)
+    assert whole == texts
+    monkeypatch.setattr(page_text, "HOST_PAGES", 2)
+    assert main_texts_of(spark, pages) == whole
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(1)
     streams = [[rng.choice("abc") for _ in range(rng.randrange(30))] for _ in range(6)]
