@@ -81,22 +81,30 @@ def restore(word: str, model: np.ndarray) -> str:
     def code(char: str) -> int:
         return int(_CLASS[ord(char)]) if ord(char) < 256 else 0
 
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for i, char in enumerate(word[:64]):
+    def spelled(read: tuple) -> str:
+        letters = []
+        while read:
+            read, letter = read
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    # A reading is a pair of the reading before and a letter, so that long words take no longer per letter.
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    for i, char in enumerate(word):
         readings = [(char, 0.0 if char.isalpha() else log(0.02))] + [(c, log(0.3)) for c in LOOKALIKES.get(char, "")]
         repeated = i > 0 and word[i - 1] == char
         drop = log(0.7) if char in FILLERS else log(0.3) if repeated else None
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, read) in paths.items():
             options = [((a, b), score + drop, read)] if drop is not None else []
             for intended, cost in readings:
                 c = code(intended)
-                options.append(((b, c), score + cost + float(model[a, b, c]), read + intended))
+                options.append(((b, c), score + cost + float(model[a, b, c]), (read, intended)))
             for state, value, reading in options:
                 if state not in following or value > following[state][0]:
                     following[state] = (value, reading)
         paths = following
-    return max((score + float(model[a, b, 0]), read) for (a, b), (score, read) in paths.items())[1]
+    return max((score + float(model[a, b, 0]), spelled(read)) for (a, b), (score, read) in paths.items())[1]
 
 
 def word_features(word: str, model: np.ndarray) -> set[str]:

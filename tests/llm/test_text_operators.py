@@ -273,5 +273,6 @@ def test_toxicity_sees_through_disguises(spark, empty):
     assert len(scored) > 80 and all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scored)
     for disguised in ("bl0ckhead", "b.l.o.c.k.h.e.a.d", "blooockhead", "b l o c k h e a d", "BLOCKHE4D"):
         assert model.score(f"the {disguised} river") >= 0.5, disguised
+    assert model.score("/".join(["river"] * 20 + ["bl0ckhead"])) >= 0.5
     assert model.score("") < 0.5
     assert toxicity.score_toxicity(empty, toxicity.fit(empty, labels)).count() == 0
