@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from snowfold.llm.decontamination import find_overlaps
 from snowfold.llm.encoding import tokenizer_json
+from snowfold.llm.fingerprints import fingerprint_groups
+from snowfold.llm.manifest import build_manifest, fold, leaf_hash
 from snowfold.llm.mixing import mix
 from snowfold.llm.page_text import extract_main_text
 from snowfold.llm.personal_data import find_personal_data
@@ -16,6 +18,7 @@ from snowfold.llm.similar_documents import similar_groups
 from snowfold.llm.token_counts import count_tokens
 from snowfold.llm.token_files import read_documents, write_token_files
 from snowfold.llm.toxicity import fit, is_held_out, score_toxicity
+from snowfold.llm.vector_codes import compress
 from snowfold.llm.vector_search import top_products
 from snowfold.session import work_dir
 
@@ -78,3 +81,27 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of texts that it shares three quarters of its shingles with."""
     return similar_groups(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the group of fingerprints within four bits of each other."""
+    return fingerprint_groups(table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in a Merkle tree, checked against a copy in which a seventh of them was altered."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, folder, "documents").select(*columns).withColumn("leaf", leaf_hash(columns))
+    longer = (F.col("n_chars").cast("decimal(20,0)") + 1).cast("decimal(20,0)")
+    altered = leaf_hash([longer if c == "n_chars" else c for c in columns])
+    is_altered = F.col("n_chars").isNotNull() & (F.crc32(F.col("doc_id").cast("string")) % 7 == 0)
+    hashed = docs.select("doc_id", "lang", "leaf", F.when(is_altered, altered).otherwise(F.col("leaf")).alias("present"))
+    proofs = build_manifest(hashed, key="doc_id", group="lang", leaf="leaf", present="present")
+    siblings = F.array_join(F.flatten(F.transform("steps", lambda s: F.array(s.left, s.right))), "")
+    folded = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), fold("present", "steps").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with its error and that of its label."""
+    return compress(table(spark, folder, "embeddings"))
