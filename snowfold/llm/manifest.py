@@ -22,6 +22,8 @@ LEVELS = 10
 #: spans and so on, so that a window never holds more rows than that, however the keys are spread.
 WORD = 6
 SPANS = (10, 16, 16, 16)
+#: Up to so many groups, whose proofs take some 20 MB, every task gets them all; more are shuffled.
+BROADCAST_GROUPS = 10_000
 
 
 def leaf_hash(columns: Sequence[str | Column]) -> Column:
@@ -93,18 +95,20 @@ def _join(left: Column, right: Column) -> Column:
 
 
 def prove(nodes: DataFrame, most: int) -> DataFrame:
-    """``nodes`` (tree, slot, total, node, ...) without ``total``, with ``top``, their tree's root, and their ``steps`` to it.
+    """``nodes`` (tree, slot, node, ...) with ``top``, their tree's root, and their ``steps`` to it.
 
-    ``slot`` numbers the ``total`` nodes of a tree from 0, and ``most`` is the largest total. A
-    step has the sibling on the left or right, or neither for the last node of an odd level.
+    ``slot`` numbers the nodes of a tree from 0, and no tree has more than ``most``. A step has the
+    sibling on the left or right, or neither for the last node of an odd level.
     """
-    others = [c for c in nodes.columns if c not in ("tree", "slot", "total")]
+    others = [c for c in nodes.columns if c not in ("tree", "slot")]
     block = F.shiftright("slot", LEVELS)
     slot = F.col("slot").bitwiseAND(F.lit((1 << LEVELS) - 1)).cast("int")
-    arrays = nodes.groupBy("tree", block.alias("slot"), "total").agg(F.collect_list(F.struct(slot.alias("at"), *others)).alias("held"))
-    # The number of levels is that of the binary digits of the last slot.
-    levels = F.when(F.col("total") > 1 << LEVELS, LEVELS).when(F.col("total") > 1, F.length(F.bin(F.col("total") - 1))).otherwise(0)
-    arrays = arrays.select("tree", "slot", "total", F.array_sort("held").alias("held"), levels.cast("int").alias("levels"))
+    arrays = nodes.groupBy("tree", block.alias("slot")).agg(F.array_sort(F.collect_list(F.struct(slot.alias("at"), *others))).alias("held"))
+    # A first array with free slots is the whole tree, which has as many levels as its last slot has
+    # binary digits. Any other array is reduced by all levels.
+    last = F.size("held") - 1
+    levels = F.when(F.col("slot") > 0, LEVELS).when(last > 0, F.length(F.bin(last))).otherwise(0)
+    arrays = arrays.select("tree", "slot", "held", levels.cast("int").alias("levels"))
 
     def above(below: Column) -> Column:
         places_above = F.sequence(F.lit(0), F.floor((F.size(below) - 1) / 2).cast("int"))
@@ -122,7 +126,7 @@ def prove(nodes: DataFrame, most: int) -> DataFrame:
 
     steps = F.transform(F.slice("tree_levels", 1, F.col("levels")), step)
     if most > 1 << LEVELS:
-        blocks = reduced.select("tree", "slot", F.ceil(F.col("total") / (1 << LEVELS)).alias("total"), F.col("top").alias("node"))
+        blocks = reduced.select("tree", "slot", F.col("top").alias("node"))
         upper = prove(blocks, (most - 1 >> LEVELS) + 1)
         upper = upper.select("tree", "slot", F.col("top").alias("tree_top"), F.col("steps").alias("upper_steps"))
         reduced = reduced.join(upper, ["tree", "slot"])
@@ -153,14 +157,15 @@ def build_manifest(rows: DataFrame, *, key: str, group: str, leaf: str, present:
     given = rows.select(tree.alias("tree"), F.col(key).alias("k"), F.col(leaf).alias("node"), F.col(present or leaf).alias("present"))
     slots = _slots(given.groupBy("tree", "k", "node", "present").agg(F.count(F.lit(1)).alias("copies")))
     slots = stored(slots, "slots")
-    totals = slots.groupBy("tree").agg(F.count(F.lit(1)).alias("total"))
-    leaves = prove(slots.join(totals, "tree"), totals.agg(F.max("total")).first()[0] or 0)
+    leaves = prove(slots, (slots.agg(F.max("slot")).first()[0] or 0) + 1)
     leaves = stored(leaves.withColumnsRenamed({"top": "subroot", "steps": "lower"}), "group-proofs")
 
     subroots = dense_ids(leaves.groupBy("tree").agg(F.first("subroot").alias("node")), ["tree"], "slot", 0)
     groups = subroots.count()
-    tops = prove(subroots.select(F.col("tree").alias("own"), F.lit("").alias("tree"), "slot", F.lit(groups).cast("long").alias("total"), "node"), groups)
+    tops = prove(subroots.select(F.col("tree").alias("own"), F.lit("").alias("tree"), "slot", "node"), groups)
     tops = tops.select(F.col("own").alias("tree"), F.col("top").alias("root"), F.col("steps").alias("upper"))
+    if groups <= BROADCAST_GROUPS:
+        tops = F.broadcast(tops)
     return leaves.join(tops, "tree").select(
         F.col("k").cast(kind).alias(key), F.col("node").alias("leaf"), "subroot", "root", F.concat("lower", "upper").alias("steps"), "present"
     )

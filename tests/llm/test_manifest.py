@@ -61,6 +61,7 @@ ODD = [
 @pytest.mark.parametrize("levels", [10, 2])
 def test_manifest_equals_a_plain_tree(spark, monkeypatch, levels):
     monkeypatch.setattr(manifest, "LEVELS", levels)
+    monkeypatch.setattr(manifest, "BROADCAST_GROUPS", 10 * (levels > 5))
     found = built(spark, ODD).withColumn("folded", fold("leaf", "steps")).collect()
     assert sorted((str(r.doc_id), r.leaf, r.subroot, r.root, r.siblings) for r in found) == sorted((str(r[0]), *r[1:]) for r in plain_manifest(ODD))
     assert all(r.folded == r.root for r in found)
