@@ -72,8 +72,24 @@ def quarter_restatement(before: Tables, added: Tables) -> DataFrame:
     )
 
 
-def sales_flat(t: Tables) -> DataFrame:
-    """Every sale with the stored attributes of all that it refers to, named as in the source records."""
+def sales_by_key(t: Tables) -> DataFrame:
+    """Every sale with the natural keys of what it refers to, so that warehouses with other ids can be compared."""
+    return (
+        t["fact_sales"]
+        .join(t["dim_customer"].select("customer_id", F.col("email").alias("customer_email")), "customer_id")
+        .join(t["dim_seller"].select("seller_id", F.col("email").alias("seller_email")), "seller_id")
+        .join(t["dim_product"].select("product_id", "product_name", "brand"), "product_id")
+        .join(t["dim_store"].select("store_id", "store_name", "city"), "store_id")
+        .join(t["dim_date"].select("date_id", "full_date"), "date_id")
+        .select("customer_email", "seller_email", "product_name", "brand", "store_name", "city", "full_date", "sale_quantity", "sale_total_price")
+    )
+
+
+def sales_flat(t: Tables, *ids: str) -> DataFrame:
+    """Every sale with the stored attributes of all that it refers to, named as in the source records.
+
+    ``ids`` are columns of the fact to return as well.
+    """
 
     def attributes(table: str, key: str, *refs: str, **names: str) -> DataFrame:
         return t[table].select(key, *refs, *[F.col(column).alias(name) for name, column in names.items()])
@@ -100,7 +116,7 @@ def sales_flat(t: Tables) -> DataFrame:
         .join(attributes("dim_store", "store_id", store_name="store_name", **{f"store_{c}": c for c in place}), "store_id")
         .join(products, "product_id")
     )
-    return sales.select(*SALES_FLAT_COLUMNS)
+    return sales.select(*ids, *SALES_FLAT_COLUMNS)
 
 
 SALES_FLAT_COLUMNS = """

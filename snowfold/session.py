@@ -82,6 +82,12 @@ def files_version(spark: SparkSession, path: str) -> tuple[tuple[str, int, int],
     return tuple(sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything in a folder."""
+    fs, hpath = _fs_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Writes a new small file in one step: to a hidden name first, then renamed into place.
 

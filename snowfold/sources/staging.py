@@ -3,31 +3,40 @@
 Layout::
 
     <root>/segments/<segment name>/part-*.parquet, _SUCCESS
+    <root>/<merged-time>/segments/...      the same after a merge
+    <root>/merges/<merged-time>            one marker per merge; the newest says where the segments are
 
 A segment holds the records of one or more whole files. Spark writes ``_SUCCESS`` only after
 every part of a write job is in place, so a segment without it belongs to a stopped write and
 is ignored by readers. Appends never touch existing segments, which keeps earlier rows
 unchanged and makes a restarted import safe: files already present in a committed segment are
 skipped, and the rest are loaded again from their CSV files.
+
+Many small segments make reading slow, so they can be merged: their rows are written once more as a
+single segment in a folder of its own, and one marker file moves readers and later appends there.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowfold.schema import STAGING_SCHEMA
-from snowfold.session import list_dir, path_exists, write_text_file
+from snowfold.session import list_dir, path_exists, read_text_file, stored_bytes, write_text_file
 from snowfold.sources.csv_files import read_csv_records
 
 log = logging.getLogger(__name__)
 
 SEGMENTS = "segments"
 COMMITTED_MARKER = "_SUCCESS"
+MERGES = "merges"
+# About the size of the files that a merge writes.
+FILE_BYTES = 128 << 20
 # A text file beside the segments with the number of records that the first import loaded.
 RECORD_COUNT = "record_count"
 
@@ -40,9 +49,13 @@ class SegmentedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _last_merge(self) -> str | None:
+        return max((m for m in list_dir(self.spark, f"{self.root}/{MERGES}") if not m.startswith(".")), default=None)
+
     @property
     def segments_dir(self) -> str:
-        return f"{self.root}/{SEGMENTS}"
+        merged = self._last_merge()
+        return f"{self.root}/{merged}/{SEGMENTS}" if merged else f"{self.root}/{SEGMENTS}"
 
     def create_if_absent(self) -> None:
         """An empty table is a folder with no committed segments."""
@@ -53,17 +66,38 @@ class SegmentedTable:
 
     def committed_segments(self, prefix: str = "") -> list[str]:
         """Names of the committed segments; only those with the given start are looked into."""
+        folder = self.segments_dir
         return [
-            name for name in list_dir(self.spark, self.segments_dir)
-            if name.startswith(prefix) and not name.startswith((".", "_"))
-            and path_exists(self.spark, f"{self.segments_dir}/{name}/{COMMITTED_MARKER}")
+            name for name in list_dir(self.spark, folder)
+            if name.startswith(prefix) and not name.startswith((".", "_")) and path_exists(self.spark, f"{folder}/{name}/{COMMITTED_MARKER}")
         ]
 
+    def has_segment(self, prefix: str) -> bool:
+        """Whether a segment with the given start was committed, also if the last merge took it up."""
+        merged = self._last_merge()
+        names = (read_text_file(self.spark, f"{self.root}/{MERGES}/{merged}") or "").split("\n") if merged else []
+        return any(name.startswith(prefix) for name in names) or bool(self.committed_segments(prefix))
+
     def read(self) -> DataFrame:
-        names = self.committed_segments()
+        return self.read_segments(self.committed_segments())
+
+    def read_segments(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.segments_dir}/{n}" for n in names])
+        folder = self.segments_dir
+        return self.spark.read.schema(self.schema).parquet(*[f"{folder}/{n}" for n in names])
+
+    def merge(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Writes the rows of all segments as one, without those that ``keep`` leaves out.
+
+        Readers see the segments until the merged one is complete, and a stopped merge changes
+        nothing. The only writer of the table must run it, between two appends.
+        """
+        names, merged = self.committed_segments(), f"merged-{time.time_ns():020d}"
+        size = sum(stored_bytes(self.spark, f"{self.segments_dir}/{name}") for name in names)
+        rows = keep(self.read()).coalesce(max(1, size // FILE_BYTES))
+        rows.write.parquet(f"{self.root}/{merged}/{SEGMENTS}/{merged}")
+        write_text_file(self.spark, f"{self.root}/{MERGES}/{merged}", "\n".join(names))
 
     def append(self, df: DataFrame, name: str | None = None) -> str:
         """Writes one new segment; it becomes visible only once completely written."""

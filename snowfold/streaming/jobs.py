@@ -7,6 +7,8 @@ and stop, or ``{"processingTime": "1 minute"}`` to keep running).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,9 +24,9 @@ from snowfold.plans.model import (
 )
 from snowfold.plans.warehouse import new_members
 from snowfold.schema import STAGING_SCHEMA, WAREHOUSE_SCHEMAS, struct_from_ddl
-from snowfold.sources.csv_files import CSV_READ_OPTIONS, CSV_SCHEMA, check_quotes, number_records, path_root, with_source_path
+from snowfold.sources.csv_files import delivered_files, number_records
 from snowfold.sources.staging import SegmentedTable
-from snowfold.streaming.sinks import append_once
+from snowfold.streaming.sinks import append_once, merge_before
 
 # --- sources ------------------------------------------------------------------------------
 
@@ -39,13 +41,8 @@ def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 
 def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw CSV rows of files appearing in a folder, with their decoded path and file name."""
-    raw = (
-        spark.readStream.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(folder)
-    )
-    return with_source_path(raw)
+    """CSV files appearing in a folder, each as one row with its records."""
+    return delivered_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
 def _start(df: DataFrame, handle, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -68,18 +65,12 @@ def start_staging_ingest(
     """Appends each arriving CSV file's records to staging exactly once.
 
     A file's file_no is looked up by its name in ``load_files``. Each micro-batch reads whole
-    files (multi-line CSV files are never split) and numbers their records as the batch
-    ingest does.
+    files by the scan of the batch ingest, with its refusals.
     """
     table = SegmentedTable(spark, staging_root)
     listed = load_files.select(F.col("file_name").alias("_name"), F.col("file_no").alias("_file_no"))
-    watched_root = path_root(watched)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # A micro-batch has files_per_batch files at most.
-        arrived = [row._path for row in batch.select("_path").distinct().collect()]
-        if arrived:
-            check_quotes(spark, [f"{watched_root}{path}" for path in arrived])
         append_once(table, epoch_id, lambda: number_records(batch, listed, "_name"))
 
     return _start(csv_stream(spark, watched, files_per_batch), handle, checkpoint,
@@ -104,6 +95,7 @@ def start_customer_upsert(
     table.create_if_absent()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        merge_before(table, epoch_id)
         members = dimension_members(spec, batch, {})
         append_once(table, epoch_id, lambda: new_members(table.read(), members, "dim_customer"))
 
@@ -159,6 +151,34 @@ def current_sales_by_date(spark: SparkSession, output_root: str) -> DataFrame:
     return latest.select("sale_date", "records", "revenue")
 
 
+# --- dimensions ---------------------------------------------------------------------------
+
+
+def warehouse_segments(spark: SparkSession, warehouse_root: str) -> dict[str, SegmentedTable]:
+    """The eleven tables of a streamed warehouse, created where they are absent."""
+    tables = {
+        name: SegmentedTable(spark, f"{warehouse_root}/{name}", WAREHOUSE_SCHEMAS[name]) for name in [*BUILD_ORDER, "fact_sales"]
+    }
+    for table in tables.values():
+        table.create_if_absent()
+    return tables
+
+
+def add_members(tables: Mapping[str, SegmentedTable], batch: DataFrame, epoch_id: int) -> dict[str, DataFrame]:
+    """Adds a micro-batch's new members to every dimension, once, and returns the dimensions as they are then."""
+    current: dict[str, DataFrame] = {}
+
+    def add(name: str) -> tuple[str, DataFrame]:
+        merge_before(tables[name], epoch_id)
+        members = dimension_members(DIMENSIONS[name], batch, current)
+        append_once(tables[name], epoch_id, lambda: new_members(tables[name].read(), members, name))
+        return name, tables[name].read()
+
+    for level in build_levels(BUILD_ORDER):
+        current.update(run_concurrently(add, level))
+    return current
+
+
 # --- fact append --------------------------------------------------------------------------
 
 
@@ -177,23 +197,10 @@ def start_fact_append(
     resolves the batch's records against the dimensions as they are at that moment and
     appends the facts. A record that cannot resolve when it arrives is not loaded later.
     """
-    tables = {
-        name: SegmentedTable(spark, f"{warehouse_root}/{name}", WAREHOUSE_SCHEMAS[name])
-        for name in BUILD_ORDER + ["fact_sales"]
-    }
-    for t in tables.values():
-        t.create_if_absent()
+    tables = warehouse_segments(spark, warehouse_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        current: dict[str, DataFrame] = {}
-
-        def add_members(name: str) -> tuple[str, DataFrame]:
-            members = dimension_members(DIMENSIONS[name], batch, current)
-            append_once(tables[name], epoch_id, lambda: new_members(tables[name].read(), members, name))
-            return name, tables[name].read()
-
-        for level in build_levels(BUILD_ORDER):
-            current.update(run_concurrently(add_members, level))
+        current = add_members(tables, batch, epoch_id)
         append_once(tables["fact_sales"], epoch_id, lambda: build_fact(batch, current))
 
     return _start(record_stream(spark, records_folder, files_per_batch), handle, checkpoint,

@@ -8,7 +8,7 @@ import pytest
 
 from snowfold.schema import STAGING_TEXT_COLUMNS
 from snowfold.sources import staging
-from snowfold.sources.csv_files import read_csv_records
+from snowfold.sources.csv_files import import_preflight, read_csv_records
 
 HEADER = ",".join(STAGING_TEXT_COLUMNS)
 
@@ -88,3 +88,37 @@ def test_resume_loads_only_missing_files(spark, scratch_dir):
     out = staging.staging_resume(spark, root, files)
     got = sorted((r["file_no"], r["line_no"]) for r in out.collect())
     assert got == [(i, j) for i in range(1, 5) for j in (1, 2)]
+
+
+GOOD = csv_line({"customer_first_name": '"a ""b"", c\nd"', "customer_last_name": ""})
+
+
+@pytest.mark.parametrize(("line", "problem"), [
+    ('5" pipe,' + ",".join(["x"] * 49), "broken_quoting"),
+    ('5" pipe,6" pipe,' + ",".join(["x"] * 48), "broken_quoting"),
+    ('"a"b,' + ",".join(["x"] * 49), "broken_quoting"),
+    (",".join(["x"] * 49) + ',"never closed', "broken_quoting"),
+    ("", "field_count"),
+    (",".join(["x"] * 49), "field_count"),
+    (",".join(["x"] * 51), "field_count"),
+    (",".join(["x"] * 48) + ',"x,x"', "field_count"),
+])
+def test_malformed_files_are_always_refused(spark, scratch_dir, line, problem):
+    for place, lines in enumerate([(line, GOOD), (GOOD, line, GOOD), (GOOD, line)]):
+        good, bad = write(scratch_dir, f"good{place}.csv", GOOD, GOOD), write(scratch_dir, f"bad {place}.csv", *lines)
+        with pytest.raises(Exception, match="broken quoting|number of fields"):
+            read_csv_records(spark, [(1, bad)]).collect()
+        found = {r.file_no: (r.problem, r.records) for r in import_preflight(spark, [(1, bad), (2, good)]).collect()}
+        assert found == {1: (problem, None), 2: (None, 2)}
+
+
+def test_long_fields_and_windows_lines_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "w.csv")
+    long = "é" * 300_000
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(HEADER + "\r\n" + csv_line({"id": f'"{long}"'}) + "\r\n" + csv_line({"supplier_country": ""}))
+    rows = sorted(read_csv_records(spark, [(1, path)]).collect(), key=lambda r: r.line_no)
+    assert [r.id for r in rows] == [long, "v0"] and [r.supplier_country for r in rows] == ["v49", None]
+    empty = write(scratch_dir, "header.csv")
+    assert [(r.file_no, r.problem, r.records) for r in import_preflight(spark, [(3, empty)]).collect()] == [(3, None, 0)]
+    assert read_csv_records(spark, [(3, empty)]).count() == 0
