@@ -18,7 +18,7 @@ that resolve all of them make the fact; the others are accounted for with the fi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -234,14 +234,26 @@ BUILD_ORDER = [
 ]
 
 
-def dimension_members(spec: DimensionSpec, staging: DataFrame, dims: Tables) -> DataFrame:
-    """One typed row per natural key, without ids yet."""
+def dimension_members(spec: DimensionSpec, staging: DataFrame, dims: Tables, named_in: DataFrame | None = None) -> DataFrame:
+    """One typed row per natural key, without ids yet; with ``named_in``, of keys that these records name alone."""
     members = spec.candidates(staging)
+    if named_in is not None:
+        keys = spec.first_per or spec.keys
+        named = spec.candidates(named_in).select(*[F.col(k).alias(f"_named_{k}") for k in keys]).distinct()
+        members = members.join(named, same_values(members, keys, named, "_named_"), "left_semi")
     if spec.first_per:
         members = first_by_source_order(members, spec.first_per).drop("file_no", "line_no")
     return spec.finish(members, dims)
 
 
+def same_values(rows: DataFrame, columns: Sequence[str], others: DataFrame, prefix: str) -> Column:
+    """A join condition: equal columns, where the other side's have a prefix and NULL equals NULL."""
+    condition = F.lit(True)
+    for c in columns:
+        condition = condition & rows[c].eqNullSafe(others[f"{prefix}{c}"])
+    return condition
+
+
 def number_members(spec: DimensionSpec, members: DataFrame, start: int | Column = 1) -> DataFrame:
     """Adds dense ids in key order and puts the columns in table order."""
     return _conform(dense_ids(members, spec.keys, spec.id_col, start), spec.table)
@@ -254,6 +266,15 @@ def build_dimension(name: str, staging: DataFrame, dims: Tables) -> DataFrame:
 
 # --- the fact ----------------------------------------------------------------------------
 
+# What a sale refers to, in the order in which its lookups are tried.
+SALE_LOOKUPS = ("customer", "seller", "product", "store", "date")
+
+
+def sale_outcome() -> Column:
+    """'loaded', or the first lookup that left a sale without an id."""
+    return F.coalesce(*[F.when(F.col(f"{name}_id").isNull(), name) for name in SALE_LOOKUPS], F.lit("loaded"))
+
+
 def resolve_sales(staging: DataFrame, dims: Tables) -> DataFrame:
     """Every record as a sale with its outcome: 'loaded', or the first lookup it fails.
 
@@ -276,12 +297,10 @@ def resolve_sales(staging: DataFrame, dims: Tables) -> DataFrame:
         "store": [("store_name", "store_name", False), ("_store_city", "city", True)],
         "date": [("_sale_date", "full_date", False)],
     }
-    failed = []
     for name, pairs in lookups.items():
         sales = lookup_key(sales, dims[f"dim_{name}"], pairs, f"{name}_id", "left")
-        failed.append(F.when(F.col(f"{name}_id").isNull(), name))
     loaded = F.col("outcome") == "loaded"
-    return sales.withColumn("outcome", F.coalesce(*failed, F.lit("loaded"))).select(
+    return sales.withColumn("outcome", sale_outcome()).select(
         "sale_id", *[f"{name}_id" for name in lookups],
         F.when(loaded, cast_int("sale_quantity")).alias("sale_quantity"),
         F.when(loaded, cast_decimal("sale_total_price", 10, 2)).alias("sale_total_price"),
@@ -298,6 +317,17 @@ def sale_tables(resolved: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def without_members(resolved: DataFrame, gone: Tables) -> DataFrame:
+    """Resolved sales after members were removed; ``gone`` has their ids by lookup. Their sales are no longer loaded."""
+    for name, ids in gone.items():
+        key = f"{name}_id"
+        lost = ids.select(F.col(key).alias("_gone"))
+        resolved = resolved.join(lost, F.col(key) == F.col("_gone"), "left").withColumn(key, F.when(F.col("_gone").isNull(), F.col(key))).drop("_gone")
+    resolved = resolved.withColumn("outcome", sale_outcome())
+    amounts = {c: F.when(F.col("outcome") == "loaded", F.col(c)) for c in ("sale_quantity", "sale_total_price")}
+    return resolved.withColumns(amounts)
+
+
 def build_fact(staging: DataFrame, dims: Tables) -> DataFrame:
     """One fact row per record that resolves all five keys."""
     return sale_tables(resolve_sales(staging, dims))["fact_sales"]

@@ -23,7 +23,9 @@ from snowfold.plans.warehouse import (
     added_rows,
     append_to_warehouse,
     build_warehouse,
+    compact_warehouse,
     insert_if_absent,
+    withdraw_file,
 )
 from snowfold.schema import STAGING_TABLE
 from snowfold.session import files_version, work_dir
@@ -223,6 +225,24 @@ def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_row_counts(tables, tables[STAGING_TABLE])
 
 
+def compacted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds from the first delivery, appends the later one, gathers the stored pieces, and lists all sales by their keys."""
+    first, later = _deliveries(spark, folder)
+    root = work_dir(spark, "compacted")
+    build_warehouse(spark, first, root)
+    append_to_warehouse(spark, later, root)
+    return buying.sales_by_key(compact_warehouse(spark, root))
+
+
+def sales_without_first_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds from all listed files, withdraws the first of them, and returns the wide table of the remaining sales."""
+    files = read_input(spark, folder, "load_files")
+    root = work_dir(spark, "withdrawn")
+    build_warehouse(spark, mock_records(spark, folder).join(files.select("file_no"), "file_no", "left_semi"), root)
+    first = files.agg(F.min("file_no")).first()[0]
+    return buying.sales_flat(withdraw_file(spark, root, first))
+
+
 def quarter_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly figures that the later delivery changes, before and after; nothing is published."""
     first, later = _deliveries(spark, folder)

@@ -7,7 +7,7 @@ Layout under a warehouse root folder::
 
 A marker lists the build folders whose rows make up the warehouse: a full build lists itself, an
 append adds its own folder, which holds nothing but the new rows, to those listed before. So an
-append costs what is new, and a full build from time to time gathers many small folders into one.
+append costs what is new; ``compact_warehouse`` gathers many small folders into one.
 
 Every build writes into a new folder, so a rerun gives the same rows and a stopped build leaves
 only an unreferenced folder behind. The marker is added, in a single rename, after all tables are
@@ -31,10 +31,12 @@ from snowfold.operators.constraints import (
     check_not_null,
     check_unique,
 )
+from snowfold.operators.keys import source_position
 from snowfold.plans.model import (
     BUILD_ORDER,
     DIMENSIONS,
     RESOLVED_SALES,
+    SALE_LOOKUPS,
     UNLOADED_TABLE,
     build_levels,
     build_model,
@@ -43,10 +45,12 @@ from snowfold.plans.model import (
     resolve_sales,
     run_concurrently,
     sale_tables,
+    same_values,
+    without_members,
 )
 from snowfold.schema import STAGING_SCHEMA, STAGING_TABLE, WAREHOUSE_TABLES
-from snowfold.session import list_dir, read_text_file, write_text_file
-from snowfold.sources.staging import SegmentedTable, csv_ingest
+from snowfold.session import list_dir, read_text_file, stored_bytes, write_text_file
+from snowfold.sources.staging import FILE_BYTES, SegmentedTable, csv_ingest
 
 PUBLISHED = "published"
 # Staging as the CSV ingest wrote it, in committed segments, when a build starts from files.
@@ -144,6 +148,12 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _read_builds(spark: SparkSession, root: str, build_ids: Sequence[str]) -> dict[str, DataFrame]:
+    tables = _stored_tables(spark, root, build_ids)
+    return tables | sale_tables(tables.pop(RESOLVED_SALES))
+
+
+def _stored_tables(spark: SparkSession, root: str, build_ids: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables as they are written: staging, the dimensions and all resolved sales."""
     folders = [f"{root.rstrip('/')}/builds/{build_id}" for build_id in build_ids]
     staged = []
     for folder in folders:
@@ -153,7 +163,7 @@ def _read_builds(spark: SparkSession, root: str, build_ids: Sequence[str]) -> di
     tables = {STAGING_TABLE: spark.read.schema(STAGING_SCHEMA).parquet(*staged)}
     for name in BUILD_ORDER:
         tables[name] = spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
-    return tables | sale_tables(spark.read.parquet(*[f"{folder}/{RESOLVED_SALES}" for folder in folders]))
+    return tables | {RESOLVED_SALES: spark.read.parquet(*[f"{folder}/{RESOLVED_SALES}" for folder in folders])}
 
 
 def build_warehouse(
@@ -227,6 +237,79 @@ def append_to_warehouse(
     return read_published(spark, root)
 
 
+class WarehouseChanged(RuntimeError):
+    """Another job published the warehouse while this one was at work; run it again."""
+
+
+def _publish_instead(spark: SparkSession, root: str, before: Sequence[str], build_id: str) -> dict[str, DataFrame]:
+    """Makes one whole build current in place of those that it was made from."""
+    if current_builds(spark, root) != list(before):
+        raise WarehouseChanged(root)
+    publish(spark, root, [build_id])
+    return read_published(spark, root)
+
+
+def compact_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Gathers the folders that appends left into one build with the same rows and ids.
+
+    Files have about ``FILE_BYTES``, whatever the number of deliveries. Readers see the folders
+    until the new build is complete. A warehouse of a single build stays as it is.
+    """
+    before = current_builds(spark, root)
+    if len(before) < 2:
+        return read_published(spark, root)
+    build_id = uuid.uuid4().hex
+    writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
+    stored = _stored_tables(spark, root, before)
+
+    def gather(name: str) -> DataFrame:
+        size = sum(stored_bytes(spark, folder) for folder in {path.rsplit("/", 1)[0] for path in stored[name].inputFiles()})
+        return writer(name, stored[name].coalesce(max(1, size // FILE_BYTES)))
+
+    run_concurrently(gather, list(stored))
+    return _publish_instead(spark, root, before, build_id)
+
+
+def withdraw_file(spark: SparkSession, root: str, file_no: int) -> dict[str, DataFrame]:
+    """Takes a delivered file back out of the published warehouse, which then equals a build without it.
+
+    Only members that the file names can change: each is taken anew from the remaining records, keeps
+    its id, or vanishes together with the sales that need it. All else is copied into the new build,
+    which is checked and then published at once. A file that isn't there changes nothing.
+    """
+    before = current_builds(spark, root)
+    stored = _stored_tables(spark, root, before)
+    of_file = F.col("file_no").eqNullSafe(F.lit(file_no))
+    withdrawn = stored[STAGING_TABLE].where(of_file)
+    if withdrawn.isEmpty():
+        return read_published(spark, root)
+    build_id = uuid.uuid4().hex
+    writer = TableWriter(spark, f"{root.rstrip('/')}/builds/{build_id}")
+    staging = writer(STAGING_TABLE, stored[STAGING_TABLE].where(~of_file))
+    tables: dict[str, DataFrame] = {}
+
+    def remaining(name: str) -> tuple[str, DataFrame]:
+        spec = DIMENSIONS[name]
+        named = dimension_members(spec, withdrawn, stored).select(*[F.col(k).alias(f"_named_{k}") for k in spec.keys])
+        untouched = stored[name].join(named, same_values(stored[name], spec.keys, named, "_named_"), "left_anti")
+        ids = stored[name].select(spec.id_col, *[F.col(k).alias(f"_old_{k}") for k in spec.keys])
+        anew = dimension_members(spec, staging, tables, named_in=withdrawn)
+        anew = anew.join(ids, same_values(anew, spec.keys, ids, "_old_"))
+        return name, writer(name, untouched.select(*spec.columns()).unionByName(anew.select(*spec.columns())))
+
+    for level in build_levels(BUILD_ORDER):
+        tables.update(run_concurrently(remaining, level))
+    gone = {
+        name: stored[f"dim_{name}"].join(tables[f"dim_{name}"], f"{name}_id", "left_anti").select(f"{name}_id") for name in SALE_LOOKUPS
+    }
+    sales = stored[RESOLVED_SALES].where(~source_position("sale_id")[0].eqNullSafe(F.lit(file_no)))
+    tables |= sale_tables(writer(RESOLVED_SALES, without_members(sales, gone)))
+    violations = run_checks(tables, staging)
+    if any(violations.values()):
+        raise BuildCheckFailed(violations)
+    return _publish_instead(spark, root, before, build_id)
+
+
 def added_rows(previous: Mapping[str, DataFrame], staging: DataFrame, writer: TableWriter) -> dict[str, DataFrame]:
     """What new records add to each warehouse table, and those of them that don't load.
 
@@ -274,6 +357,6 @@ def new_members(existing: DataFrame, members: DataFrame, table: str) -> DataFram
 
 
 __all__ = [
-    "BuildCheckFailed", "TableWriter", "added_rows", "append_to_warehouse", "build_warehouse", "conform_staging",
-    "current_builds", "insert_if_absent", "publish", "read_published", "run_checks", "WAREHOUSE_TABLES",
+    "BuildCheckFailed", "TableWriter", "added_rows", "append_to_warehouse", "build_warehouse", "compact_warehouse",
+    "conform_staging", "current_builds", "insert_if_absent", "publish", "read_published", "run_checks", "withdraw_file", "WAREHOUSE_TABLES",
 ]
