@@ -5,7 +5,9 @@ from snowfold.functions.clean import (
     cast_decimal,
     cast_int,
     concat_strings,
+    cut_spaces,
     date_parts,
+    fit_text,
     guarded,
     is_blank,
     non_blank,
@@ -16,6 +18,7 @@ from snowfold.functions.clean import (
 )
 
 __all__ = [
-    "blank_to_null", "cast_decimal", "cast_int", "concat_strings", "date_parts", "guarded",
-    "is_blank", "non_blank", "parse_date", "try_decimal", "try_int", "try_parse_date",
+    "blank_to_null", "cast_decimal", "cast_int", "concat_strings", "cut_spaces", "date_parts",
+    "fit_text", "guarded", "is_blank", "non_blank", "parse_date", "try_decimal", "try_int",
+    "try_parse_date",
 ]

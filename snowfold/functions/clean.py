@@ -88,6 +88,18 @@ def date_parts(d: str | Column) -> dict[str, Column]:
     }
 
 
+def cut_spaces(c: str | Column, width: int) -> Column:
+    """Text that exceeds a column's width by trailing spaces alone, cut to it; all other text as it is."""
+    c = _col(c)
+    return F.when((F.length(c) > width) & (F.length(F.rtrim(c)) <= width), F.substring(c, 1, width)).otherwise(c)
+
+
+def fit_text(c: str | Column, width: int) -> Column:
+    """Text as a column of the given width stores it; text that is too long fails the query."""
+    cut = cut_spaces(c, width)
+    return F.when(F.length(cut) > width, F.raise_error(F.concat(F.lit(f"longer than {width} characters: "), cut))).otherwise(cut)
+
+
 def concat_strings(*parts: str | Column) -> Column:
     """Concatenation where any NULL part makes the result NULL (unlike concat_ws)."""
     return F.concat(*[_col(p) for p in parts])

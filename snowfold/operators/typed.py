@@ -1,12 +1,23 @@
-"""Typed view of staging records: integers, rounded decimals and dates, blanks as NULL."""
+"""Typed rows: staging records converted, and rows as the warehouse's declared columns store them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowfold.functions import blank_to_null, cast_decimal, cast_int, parse_date
-from snowfold.schema import DATE_COLUMNS, DECIMAL_COLUMNS, INT_COLUMNS, STAGING_TEXT_COLUMNS
+from snowfold.functions import blank_to_null, cast_decimal, cast_int, fit_text, parse_date
+from snowfold.schema import (
+    DATE_COLUMNS,
+    DECIMAL_COLUMNS,
+    INT_COLUMNS,
+    STAGING_TEXT_COLUMNS,
+    WAREHOUSE_SCHEMAS,
+    WAREHOUSE_TABLES,
+    warehouse_text_widths,
+)
 
 
 def typed_records(staging: DataFrame) -> DataFrame:
@@ -23,3 +34,25 @@ def typed_records(staging: DataFrame) -> DataFrame:
         else:
             out.append(blank_to_null(c).alias(c))
     return staging.select(*out)
+
+
+def typed_table(table: str, rows: DataFrame) -> DataFrame:
+    """Rows coerced to a warehouse table's declared columns, by name.
+
+    Trailing spaces beyond a text column's width are cut. Longer text fails the query, as does a value
+    that its column's type can't hold.
+    """
+    widths = warehouse_text_widths(table)
+    return rows.select(*[
+        (fit_text(f.name, widths[f.name]) if f.name in widths else F.col(f.name).cast(f.dataType)).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields
+    ])
+
+
+def typed_tables(t: Mapping[str, DataFrame]) -> DataFrame:
+    """(tbl, id, row) for every row of all warehouse tables; ``row`` holds the typed values as JSON, NULLs included."""
+    tables = []
+    for name in WAREHOUSE_TABLES:
+        typed = typed_table(name, t[name])
+        row = F.to_json(F.struct(*typed.columns), {"ignoreNullFields": "false"})
+        tables.append(typed.select(F.lit(name).alias("tbl"), F.col(typed.columns[0]).alias("id"), row.alias("row")))
+    return reduce(DataFrame.unionByName, tables)

@@ -72,6 +72,36 @@ def quarter_restatement(before: Tables, added: Tables) -> DataFrame:
     )
 
 
+# Products of a basket that meet in one task; larger baskets are dealt out in pairs of parts.
+BASKET_PRODUCTS = 1000
+
+
+def products_bought_together(t: Tables, part_products: int = BASKET_PRODUCTS) -> DataFrame:
+    """Pairs of products with the number of baskets that hold both; a basket is a customer's sales of one date.
+
+    The first product of a pair is the one whose name, or then brand, comes first; no brand is last.
+    """
+    basket = ["customer_id", "date_id"]
+    lines = t["fact_sales"].select(*basket, "product_id").distinct()
+    sizes = lines.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / part_products).alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    lines = lines.join(sizes.drop("n"), basket).withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("parts")))
+    # Any two lines of a basket meet once: where the one's part is a row and the other's a column.
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    left = lines.select(*basket, F.col("product_id").alias("a"), F.col("own").alias("row"), every.alias("column"))
+    right = lines.select(*basket, F.col("product_id").alias("b"), every.alias("row"), F.col("own").alias("column"))
+    pairs = left.join(right, [*basket, "row", "column"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+
+    order = F.struct("product_name", F.col("brand").isNull().alias("none"), "brand")
+    named = t["dim_product"].select("product_id", order.alias("product"))
+    for side in ("a", "b"):
+        pairs = pairs.join(named.withColumnsRenamed({"product_id": side, "product": f"product_{side}"}), side)
+    first, second = F.least("product_a", "product_b"), F.greatest("product_a", "product_b")
+    return pairs.select(first.alias("first"), second.alias("second"), "baskets").select(
+        F.col("first.product_name").alias("product_a"), F.col("first.brand").alias("brand_a"),
+        F.col("second.product_name").alias("product_b"), F.col("second.brand").alias("brand_b"), "baskets",
+    )
+
+
 def sales_by_key(t: Tables) -> DataFrame:
     """Every sale with the natural keys of what it refers to, so that warehouses with other ids can be compared."""
     return (

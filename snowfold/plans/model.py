@@ -29,6 +29,7 @@ from snowfold.functions import (
     blank_to_null,
     cast_decimal,
     cast_int,
+    cut_spaces,
     date_parts,
     non_blank,
     parse_date,
@@ -36,7 +37,7 @@ from snowfold.functions import (
 from snowfold.operators.dedup import first_by_source_order
 from snowfold.operators.keys import dense_ids, position_id, source_position
 from snowfold.operators.lookup import lookup_key
-from snowfold.schema import WAREHOUSE_SCHEMAS
+from snowfold.schema import WAREHOUSE_SCHEMAS, warehouse_text_widths
 
 Tables = Mapping[str, DataFrame]
 
@@ -243,7 +244,10 @@ def dimension_members(spec: DimensionSpec, staging: DataFrame, dims: Tables, nam
         members = members.join(named, same_values(members, keys, named, "_named_"), "left_semi")
     if spec.first_per:
         members = first_by_source_order(members, spec.first_per).drop("file_no", "line_no")
-    return spec.finish(members, dims)
+    members = spec.finish(members, dims)
+    # As a declared column stores them; text that is too long is left for the checks to report.
+    widths = {c: width for c, width in warehouse_text_widths(spec.table).items() if c in members.columns}
+    return members.withColumns({c: cut_spaces(c, width) for c, width in widths.items()}) if widths else members
 
 
 def same_values(rows: DataFrame, columns: Sequence[str], others: DataFrame, prefix: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snowfold.functions import non_blank
 from snowfold.operators import constraints, profile, typed
 from snowfold.operators.keys import dense_ids
-from snowfold.plans import buying, conversions, model, reports
+from snowfold.plans import buying, conversions, history, model, reports
 from snowfold.plans.model import build_model
 from snowfold.plans.warehouse import (
     UNLOADED_TABLE,
@@ -284,6 +284,15 @@ store_sales_span = _report(reports.store_sales_span)
 repeat_buyers_by_quarter = _report(buying.repeat_buyers_by_quarter)
 customer_retention = _report(buying.customer_retention)
 customer_email_variants = _report(buying.customer_email_variants)
+products_bought_together = _report(buying.products_bought_together)
+warehouse_roundtrip = _report(history.warehouse_roundtrip)
+typed_tables = _report(typed.typed_tables)
+
+
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the customer dimension with all its versions and returns it as stored."""
+    versions = history.dim_customer_history(mock_records(spark, folder))
+    return TableWriter(spark, work_dir(spark, "history"))("dim_customer_history", versions)
 
 
 def sales_flat(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,22 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Declared widths of the warehouse's text columns by name; the others take DEFAULT_TEXT_WIDTH.
+WAREHOUSE_TEXT_WIDTHS = {
+    "postal_code": 20,
+    "type_name": 50, "phone": 50, "color": 50, "size": 50,
+    "email": 200, "store_name": 200, "product_name": 200, "supplier_name": 200, "contact_name": 200, "address": 200,
+    "description": None,
+}
+
+
+def warehouse_text_widths(table: str) -> dict[str, int]:
+    """The width of each text column of a warehouse table that has one."""
+    texts = [f.name for f in WAREHOUSE_SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)]
+    widths = {c: WAREHOUSE_TEXT_WIDTHS.get(c, DEFAULT_TEXT_WIDTH) for c in texts}
+    return {c: width for c, width in widths.items() if width is not None}
+
+
 STAGING_TABLE = "staging_mock_data"
 DIMENSION_TABLES = [
     "dim_date", "dim_pet_type", "dim_pet_breed", "dim_customer", "dim_pet", "dim_seller",
