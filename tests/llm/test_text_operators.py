@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -203,6 +204,29 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\n\none two three\n\nfour five", 2: "", 3: "Only text x y", 4: "Only text z"}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="content has-sidebar"><article><h1>A</h1><p>b</p></article></div><div class="sidebar">s</div>', "A\n\nb"),
+    ('<article><div class="post-header"><h1>Title</h1></div><p>x</p></article>', "Title\n\nx"),
+    ('<form id="aspnet"><nav>n</nav><article>y</article></form>', "y"),
+    ('<article>m</article><aside class="related"><article>card</article></aside>', "m"),
+    ("<article>a<svg/> b</article>", "a b"),
+    ("<article>it's <a title=x'>one</a> <a href='u'>two</a>", "it's one two"),
+])
+def test_articles_keep_their_whole_text(spark, html, text):
+    assert main_texts_of(spark, [html]) == [text]
+
+
+@pytest.mark.parametrize("part", ["<a ", '<div title="', "<!", "<div>", "<nav>", "<article><nav>", '<a b="', "</span>"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    page_text.page_blocks(part * (500_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def main_texts_of(spark, pages: list[str]) -> list[str]:
     """Main texts of pages that are all on one host, in their order."""
     given = spark.createDataFrame([(i, "http://a/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
