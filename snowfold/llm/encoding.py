@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -19,13 +20,11 @@ _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
-# Byte-level tokenizers write the bytes of these letters, C3 and 9F to BF, as one character each:
-# themselves from A1 on (but for AD), and from U+0121 + (byte - 7F) below.
-_LETTER_BYTES = {
-    code: "Ã" + chr(byte if byte > 0xA0 and byte != 0xAD else 0x143 if byte == 0xAD else 0x121 + byte - 0x7F)
-    for code in range(0xDF, 0x100)
-    for byte in [code - 0x40]
-}
+# Byte-level tokenizers write every byte as one character: visible ones as themselves, the others in
+# order from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_BYTE_CHARACTERS = "".join(chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(256))
 
 _tokenizers: dict[int, object] = {}
 _caches: dict[tuple, dict] = {}
@@ -60,7 +59,7 @@ def word_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
     model = tokenizer.model
 
     def direct(word: str) -> list[int]:
-        return [token.id for token in model.tokenize(word if word.isascii() else word.translate(_LETTER_BYTES))]
+        return [token.id for token in model.tokenize(word if word.isascii() else charmap_decode(word.encode(), "strict", _BYTE_CHARACTERS)[0])]
 
     def whole(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]

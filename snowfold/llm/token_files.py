@@ -14,7 +14,9 @@ byte, that byte is given to the writer and the files hold the integers alone.
 
 from __future__ import annotations
 
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,7 @@ SHARD_BYTES = 16 << 20
 SHARD_DOCUMENTS = 1_000_000
 FOOTER = 16
 BATCH_DOCUMENTS = 1000
+ENDINGS = string.punctuation
 
 
 def token_width(vocabulary_size: int, end_id: int) -> int:
@@ -65,17 +68,17 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
         width = token_width(tokenizer.get_vocab_size(), end_id)
-        kind, last = f"<u{width}", int(end_id).to_bytes(width, "little")
+        code, last = "H" if width == 2 else "I", int(end_id).to_bytes(width, "little")
         cache, word_ids = worker_cache("ids", hash(definition), width), word_encoder(tokenizer)
 
         def ids_of(part: list[str]) -> list[bytes]:
-            # A word before a comma or full stop has the ids that it has alone.
-            ended = [len(w) > 1 and w[-1] in ",." and w[:-1].isalpha() for w in part]
-            alone = [w[:-1] if e else w for w, e in zip(part, ended, strict=True)]
-            new = list({",", ".", *(w for w in alone if w not in cache)})
-            ids = {w: np.array(i, kind).tobytes() for w, i in zip(new, word_ids(new), strict=True)}
-            found = [ids[w] if w in ids else cache[w] for w in alone]
-            return [i + ids[w[-1]] if e else i for w, i, e in zip(part, found, ended, strict=True)]
+            # Letters have the same ids whatever punctuation follows them, and so has the punctuation.
+            stems = [stem if (stem := w.rstrip(ENDINGS)).isalpha() else w for w in part]
+            endings = [w[len(stem) :] for w, stem in zip(part, stems, strict=True)]
+            new = list({w for some in (stems, endings) for w in some if w not in cache})
+            ids = {w: array(code, i).tobytes() for w, i in zip(new, word_ids(new), strict=True)}
+            found = [ids[w] if w in ids else cache[w] for w in stems]
+            return [i + (ids[e] if e in ids else cache[e]) if e else i for i, e in zip(found, endings, strict=True)]
 
         keys, ends, end = [], [], 0
         for batch in (b.slice(at, BATCH_DOCUMENTS) for b in batches for at in range(0, b.num_rows, BATCH_DOCUMENTS)):
@@ -134,13 +137,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker_cache("reading")
         for batch in batches:
-            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for number, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 shard = Shard(content.as_buffer())
                 starts = np.concatenate(([0], shard.ends[:-1])).astype(np.int64)
                 crcs = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(starts))]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([path] * len(starts), pa.string()),
+                        pa.array([number] * len(starts), pa.int64()),
                         pa.array(shard.keys, pa.int64(), mask=shard.missing.astype(bool)),
                         pa.array(starts),
                         pa.array(shard.ends - starts, pa.int64()),
@@ -149,8 +152,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     ["shard", "doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    files = spark.read.format("binaryFile").load(folder).select(F.regexp_extract("path", r"part-\d+", 0), "content")
-    read = stored(files.mapInArrow(measure, "shard string, doc_id long, start long, n_tokens long, ids_crc32 long"), "tokens")
+    files = spark.read.format("binaryFile").load(folder).select(F.regexp_extract("path", r"part-(\d+)", 1).cast("long"), "content")
+    read = stored(files.mapInArrow(measure, "shard long, doc_id long, start long, n_tokens long, ids_crc32 long"), "tokens")
     # One row a shard, so a single task can add them up.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = read.groupBy("shard").agg(F.sum("n_tokens").alias("held")).select(

@@ -6,14 +6,16 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import time
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snowfold.llm import page_text, toxicity
+from snowfold.llm import page_text, token_files, toxicity
 from snowfold.llm.chat_format import format_preferences
 from snowfold.llm.decontamination import decontaminate, find_overlaps
 from snowfold.llm.encoding import load_tokenizer, tokenizer_json
@@ -89,6 +91,25 @@ def test_token_files_round_trip(spark, docs, empty, scratch_dir):
     assert read_documents(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_documents_keep_their_places_across_shards(spark, docs, monkeypatch):
+    """With more than a hundred thousand shards, file names no longer sort as their numbers do."""
+    definition = tokenizer("word_bpe_49k.json")
+    monkeypatch.setattr(token_files, "SHARD_DOCUMENTS", 5)
+    folder = tempfile.mkdtemp(prefix="snowfold-shards-")
+    write_token_files(docs, f"{folder}/tokens", definition, end_id=1)
+    names = sorted(f for f in os.listdir(f"{folder}/tokens") if f.startswith("part-"))
+    assert len(names) > 2
+    encode = load_tokenizer(definition).encode
+    given = {r.doc_id: [*encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
+    keys = sorted((r.doc_id for r in docs.collect()), key=lambda k: (k is not None, k))
+    starts = [0, *np.cumsum([len(given[k]) for k in keys])[:-1]]
+    expected = [(k, s, len(given[k]), zlib.crc32(np.array(given[k], "<u4").tobytes())) for k, s in zip(keys, starts, strict=True)]
+    assert [tuple(r) for r in read_documents(spark, f"{folder}/tokens").orderBy("start").collect()] == expected
+    last = len(names) - 1
+    os.rename(f"{folder}/tokens/{names[last]}", f"{folder}/tokens/{names[last].replace(f'part-{last:05d}', 'part-100000')}")
+    assert [tuple(r) for r in read_documents(spark, f"{folder}/tokens").orderBy("start").collect()] == expected
+
+
 def shingles(text: str | None) -> set:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     width = min(5, len(words))
