@@ -23,6 +23,8 @@ SUBSTITUTIONS = 2
 #: one of the masks ignores them in some window.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
+#: Documents are not removed for items of fewer words.
+LEAST_WORDS = 6
 
 
 def allowed_changes(width: int) -> int:
@@ -136,7 +138,13 @@ def document_hash(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns."""
-    found = find_overlaps(docs, benchmark, key=key, text=text).select(F.col("row_hash").alias("_overlapping")).distinct()
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item_text: str = "text", least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """The documents that overlap no benchmark item of ``least_words`` words or more, with all their columns.
+
+    Shorter items are phrases that many documents hold by chance; removing those would empty a corpus.
+    """
+    benchmark = benchmark.where(F.size(word_hashes(F.col(item_text))) >= least_words)
+    found = find_overlaps(docs, benchmark, key=key, text=text, item_text=item_text).select(F.col("row_hash").alias("_overlapping")).distinct()
     return docs.join(found, document_hash(key, text) == F.col("_overlapping"), "left_anti")

@@ -92,7 +92,10 @@ def write_token_files(
             tokens = np.fromiter(map(len, records), np.int64, len(records)) // width
             ends.append(end + np.cumsum(tokens))
             end = int(ends[-1][-1]) if len(tokens) else end
-            yield pa.RecordBatch.from_arrays([pa.array([r[:-1] for r in records], pa.binary())], ["record"])
+            written = pa.array([r[:-1] for r in records], pa.binary())
+            # The next documents' words need the memory.
+            del split, records
+            yield pa.RecordBatch.from_arrays([written], ["record"])
         if keys:
             ids = pa.chunked_array(keys).combine_chunks()
             index = b"".join((
