@@ -20,28 +20,34 @@ from snowfold.session import work_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents whose toxicity is 0.5 or more."""
+    """Rejects documents whose toxicity is 0.5 or more; texts that are null or empty stay."""
     scored = score_toxicity(docs, fit(docs, table(spark, sf_dir, "labels")), column="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of every group that shares three quarters of its shingles."""
+    """Keeps one document of every group that shares three quarters of its shingles.
+
+    Of rows that are repeated in full one stays; documents without words resemble no other.
+    """
     return keep_one_of_each(docs)
 
 
 def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents that hold a passage of a benchmark item."""
+    """Rejects documents that hold a passage of a benchmark item; items of under six words reject none."""
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and samples documents until the sources have their target weights."""
+    """Repeats and samples documents until the sources have their target weights; rows without a source are one."""
     return mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the corpus as flat token files and returns what they hold of each document."""
+    """Writes the corpus as flat token files and returns what they hold of each document.
+
+    A text that is null or empty holds the end id alone.
+    """
     folder = work_dir(spark, "corpus")
     write_token_files(docs, folder, tokenizer("word_bpe_49k.json"), end_id=1)
     return read_documents(spark, folder)
