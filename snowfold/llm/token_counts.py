@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowfold.llm.encoding import fill, load_tokenizer, pieces, worker_cache
+from snowfold.llm.encoding import LONGEST_CACHED, fill, load_tokenizer, pieces, small_batches, worker_cache
 
-SAMPLE_DOCUMENTS = 4_000
-SAMPLE_CHARACTERS = 20_000
 TABLE_PIECES = 60_000
+#: The most frequent pieces that a task reports, and those that it keeps count of meanwhile.
+TASK_PIECES = 10_000
+COUNTED_PIECES = 200_000
 
 
 def _counts(tokenizer, spaced: bool):
@@ -29,26 +30,35 @@ def _counts(tokenizer, spaced: bool):
     return encode
 
 
+def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(piece, n): the most frequent pieces of a task's texts."""
+    worker_cache("pieces")
+    seen: Counter[str] = Counter()
+    for batch in small_batches(batches):
+        for value in batch.column(0).to_pylist():
+            seen.update(islice(pieces(value), 1, None))
+        if len(seen) > COUNTED_PIECES:
+            # Rare pieces give way; they would not be reported.
+            seen = Counter(dict(seen.most_common(COUNTED_PIECES // 4)))
+    top = [(piece, n) for piece, n in seen.most_common(TASK_PIECES) if n > 1 and len(piece) <= LONGEST_CACHED]
+    yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
+
+
 def frequent_pieces(docs: DataFrame, definition: str, text: str = "text") -> dict[str, int]:
-    """Token counts of the pieces seen most often in a bounded sample of documents.
+    """Token counts of the ``TABLE_PIECES`` most frequent pieces of all texts.
 
-    The table only saves work: a piece outside it is encoded by the worker that meets it. One task
-    counts the sample (``SAMPLE_DOCUMENTS`` starts of documents) and returns at most
-    ``TABLE_PIECES`` rows.
+    Tasks count their own texts whole, and only their most frequent pieces meet in a shuffle. The
+    table only saves work: a piece outside it is encoded by the worker that meets it.
     """
 
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                seen.update(islice(pieces(value), 1, None))
-        words = [w for w, n in seen.most_common(TABLE_PIECES) if n > 1]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _counts(load_tokenizer(definition), spaced=True)
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(words, pa.string()), "n": pa.array(encode(words), pa.int32())})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encode(batch.column(0).to_pylist()), pa.int32())], ["piece", "tokens"])
 
-    start = F.substring(F.col(text), 1, SAMPLE_CHARACTERS)
-    sample = docs.where(F.col(text).isNotNull()).select(start).limit(SAMPLE_DOCUMENTS).coalesce(1)
-    return {r.piece: r.n for r in sample.mapInArrow(top, "piece string, n int").collect()}
+    counted = docs.where(F.col(text).isNotNull()).select(F.col(text)).mapInArrow(_count_pieces, "piece string, n long")
+    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(TABLE_PIECES)
+    return {r.piece: r.tokens for r in top.select("piece").mapInArrow(measure, "piece string, tokens int").collect()}
 
 
 def count_tokens(
