@@ -26,6 +26,8 @@ UNSURE = (
     r"(?<![\w.@+-])\(?[0-9](?:[\x20().-]{0,2}+[0-9]){7,18}+(?![\w@])"
     r"|(?<![\w.%+-])[A-Za-z0-9._%+-]++\x20?[(\[{]at[)\]}]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[{]dot[)\]}]\x20?)[A-Za-z0-9-]++)++"
 )
+#: Matches of a text that are placed at once.
+PLACED = 200
 ROUNDS = 3
 #: A context needs so many different known identifiers, and so large a share of known ones.
 SUPPORT = 5
@@ -33,20 +35,30 @@ CONFIDENCE = 0.8
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """(start, end, value) of the leftmost non-overlapping matches, in code points."""
+    """(start, end, value, context) of the leftmost non-overlapping matches, in code points.
+
+    ``context`` is the word before a match, back to the previous match. Matches are placed in groups
+    of ``PLACED``, since adding to a long list copies it.
+    """
+    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,context:string>>")
 
     def place(found: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
             start = state["at"] + F.length(F.get(found["between"], i))
             value = F.get(found["values"], i)
             end = start + F.length(value)
-            return F.struct(
-                end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))).alias("spans")
-            )
+            context = F.lower(F.regexp_extract(F.get(found["between"], i), r"(?<!\S)(\S++)\s*+$", 1))
+            one = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), context.alias("context"))
+            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
+
+        def group(state: Column, first: Column) -> Column:
+            numbers = F.sequence(first, F.least(first + PLACED, F.size(found["values"])) - 1)
+            placed = F.aggregate(numbers, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+            return bound(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["groups"], F.array(p["spans"])).alias("groups")))
 
-        none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string>>")
-        numbers = F.when(F.size(found["values"]) > 0, F.sequence(F.lit(0), F.size(found["values"]) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(numbers, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        firsts = F.when(F.size(found["values"]) > 0, F.sequence(F.lit(0), F.size(found["values"]) - 1, F.lit(PLACED))).otherwise(F.array().cast("array<int>"))
+        start = F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("groups"))
+        return F.aggregate(firsts, start, group, lambda s: F.flatten(s["groups"]))
 
     split = F.struct(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("between")
@@ -79,11 +91,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def known_spans(text: Column) -> Column:
-    """All pattern matches that are valid, as (kind number, start, end, value) in order."""
+    """All pattern matches that are valid, as (kind number, start, end, value, context) in order."""
 
     def of_kind(number: int, kind: str) -> Column:
         valid = F.filter(spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
-        return F.transform(valid, lambda s: F.struct(F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+        return F.transform(valid, lambda s: F.struct(F.lit(number).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["context"].alias("context")))
 
     return F.concat(*(of_kind(i, kind) for i, kind in enumerate(PATTERNS)))
 
@@ -107,15 +119,11 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     value = F.coalesce(F.col(text), F.lit(""))
     # Every pattern needs a digit or an at sign; most texts have neither.
     given = docs.select(F.col(key).alias("k"), F.when(value.rlike("[0-9@]|[(\\[{]at[)\\]}]"), value).otherwise("").alias("t"))
-    before = lambda s: F.lower(F.regexp_extract(F.substr(F.col("t"), F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)) - F.when(s["start"] >= 40, 1).otherwise(0)), r"(\S+)\s*$", 1))
     outside = lambda s: ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     read = stored(
         given.withColumn("known", known_spans(F.col("t")))
         .withColumn("unsure", F.filter(spans(F.col("t"), UNSURE), outside))
-        .select(
-            F.monotonically_increasing_id().alias("row"), "k", "known",
-            F.transform("known", before).alias("known_contexts"), "unsure", F.transform("unsure", before).alias("unsure_contexts"),
-        ),
+        .select(F.monotonically_increasing_id().alias("row"), "k", "known", "unsure"),
         "personal-data",
     )
     found = discover(read)
@@ -130,11 +138,10 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
 def discover(read: DataFrame) -> DataFrame:
     """(row, found): unsure identifiers that good contexts confirm, by scores over the graph."""
-    pairs = lambda spans_of, contexts: F.explode(F.arrays_zip(F.col(spans_of).alias("s"), F.col(contexts).alias("context")))
-    value = F.regexp_replace(F.lower("z.s.value"), r"[^0-9a-z@]|[(\[{](at|dot)[)\]}]", "")
-    sure = read.select("row", pairs("known", "known_contexts").alias("z")).select("z.context", "z.s.kind", F.xxhash64(value).alias("value"))
-    open_ = read.select("row", pairs("unsure", "unsure_contexts").alias("z")).select(
-        "row", "z.context", F.xxhash64(value).alias("value"), "z.s.start", "z.s.end", F.col("z.s.value").rlike("[a-z]").alias("address")
+    value = F.regexp_replace(F.lower("s.value"), r"[^0-9a-z@]|[(\[{](at|dot)[)\]}]", "")
+    sure = read.select("row", F.explode("known").alias("s")).select("s.context", "s.kind", F.xxhash64(value).alias("value"))
+    open_ = read.select("row", F.explode("unsure").alias("s")).select(
+        "row", "s.context", F.xxhash64(value).alias("value"), "s.start", "s.end", F.col("s.value").rlike("[a-z]").alias("address")
     )
     # Edges of the graph, with the seeds' share already summed by context and kind.
     edges = stored(open_, "identifiers")

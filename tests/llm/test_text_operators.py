@@ -195,6 +195,40 @@ def test_personal_data(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """Base matches by plain patterns and rules, kind by kind."""
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(d := re.sub("[^0-9]", "", v)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    rng = random.Random(8)
+    # Random invented pieces of identifiers, some long enough to be placed in several groups.
+    part = ["a.b@c.example", "@", ".", "1", "255", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999", " ", "-", "é", "\n", "x", "+", "0042", "("]
+    texts = ["".join(rng.choice(part) for _ in range(rng.choice([3, 20, 2000]))) for _ in range(150)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        expected = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[row.doc_id]))
+        assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest(), texts[row.doc_id][:80]
+
+
+def test_many_numbers_in_one_text_take_little_time(spark):
+    text = " ".join(f"n {10**7 + i}" for i in range(40_000))
+    given = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    assert find_personal_data(given).count() == 1 and find_personal_data(given).first().n_phone == 0
+    assert time.monotonic() - start < 60
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(8, 12))
