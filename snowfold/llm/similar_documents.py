@@ -27,6 +27,10 @@ BANDS, ROWS = 32, 3
 #: Members of a block or group that one task takes; larger ones are dealt out in pairs of parts.
 BLOCK_MEMBERS = 200_000
 GROUP_MEMBERS = 20_000
+#: Shingles of a group that one task takes, as many as its texts have words; long texts make smaller parts.
+GROUP_SHINGLES = 10_000_000
+#: Bytes of small groups that are checked at once.
+HELD_BYTES = 64 << 20
 CACHE_WORDS = 300_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -113,7 +117,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator
         if batch.num_rows == 0:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < most:
+        if sum(b.num_rows for b in held) < most and sum(b.nbytes for b in held) < HELD_BYTES:
             continue
         last = batch.column(0)[-1]
         if held[0].column(0)[0] != last:
@@ -219,9 +223,10 @@ def linked_groups(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     # Every node of a group is represented by one row, whose text is read again.
     members = stored(
-        sketches.join(groups, "node").groupBy("node").agg(F.min("row_hash").alias("row_hash"), F.first("component").alias("component")), "members"
+        sketches.join(groups, "node").groupBy("node").agg(F.min("row_hash").alias("row_hash"), F.first("component").alias("component"), F.first("size").alias("size")), "members"
     )
-    large = members.groupBy("component").count().select("component", F.ceil(F.col("count") / GROUP_MEMBERS).alias("parts")).where("parts > 1")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_MEMBERS, F.sum("size") / GROUP_SHINGLES))
+    large = members.groupBy("component").agg(parts.alias("parts")).where("parts > 1")
     texts = (
         might_hold(given.select("row_hash", "t"), F.col("row_hash"), membership_filter(F.col("row_hash"), members))
         .join(members, "row_hash").select("component", "node", "t")
