@@ -1,10 +1,12 @@
 """Personal data in texts: fixed patterns first, then what their contexts reveal.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers. They are the seeds of a
-graph between contexts (the words before an identifier) and identifiers. Scores pass back and forth:
+graph between contexts (the word before an identifier) and identifiers. Scores pass back and forth:
 a context is good if what follows it is mostly known data of one kind, and an unknown identifier is
-as good as its best context. Good ones are reported with the seeds, for instance a phone number
-written without its country code after words that otherwise introduce phone numbers.
+as good as its best context. What a good context reveals counts as known from then on, also where it
+stands elsewhere, so it can make further contexts good. Identifiers after good contexts are reported
+with the seeds, for instance a phone number written without its country code after words that
+otherwise introduce phone numbers.
 """
 
 from __future__ import annotations
@@ -137,32 +139,49 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
 
 def discover(read: DataFrame) -> DataFrame:
-    """(row, found): unsure identifiers that good contexts confirm, by scores over the graph."""
-    value = F.regexp_replace(F.lower("s.value"), r"[^0-9a-z@]|[(\[{](at|dot)[)\]}]", "")
-    sure = read.select("row", F.explode("known").alias("s")).select("s.context", "s.kind", F.xxhash64(value).alias("value"))
-    open_ = read.select("row", F.explode("unsure").alias("s")).select(
-        "row", "s.context", F.xxhash64(value).alias("value"), "s.start", "s.end", F.col("s.value").rlike("[a-z]").alias("address")
+    """(row, found): unsure identifiers that good contexts confirm, by scores over the graph.
+
+    A context needs ``SUPPORT`` different known identifiers of a kind, seeds or discovered ones (an
+    address written in both ways counts twice), and
+    a score of ``CONFIDENCE``: the known share of all that follows it, discovered identifiers
+    weighed by their own scores. Scores never fall, so a confirmed identifier stays confirmed.
+    """
+    # Spelled out or not, an address has one value: its letters and digits.
+    value = F.xxhash64(F.regexp_replace(F.lower("s.value"), r"[(\[{](at|dot)[)\]}]|[^0-9a-z]", ""))
+    sure = read.select(F.explode("known").alias("s")).select("s.context", "s.kind", value.alias("value"))
+    edges = stored(
+        read.select("row", F.explode("unsure").alias("s")).select(
+            "row", "s.context", value.alias("value"), "s.start", "s.end", F.col("s.value").rlike("[A-Za-z]").alias("address")
+        ),
+        "identifiers",
+    )
+    total = sure.select("context").unionAll(edges.select("context")).groupBy("context").agg(F.count(F.lit(1)).alias("total"))
+    # A number can't be an address, nor an address a number.
+    kinds = F.when(F.col("address"), F.array(F.lit(0))).otherwise(F.array(*map(F.lit, range(1, len(PATTERNS)))))
+    links = stored(edges.where("context != ''").groupBy("context", "value", "address").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.explode(kinds)), "links")
+    seeds = (
+        sure.where("context != ''").groupBy("context", "kind")
+        .agg(F.count(F.lit(1)).alias("seeds"), F.approx_count_distinct("value").alias("different"))
     )
-    # Edges of the graph, with the seeds' share already summed by context and kind.
-    edges = stored(open_, "identifiers")
-    context_seeds = sure.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"), F.approx_count_distinct("value").alias("different"))
-    everything = sure.select("context").unionAll(edges.select("context")).groupBy("context").agg(F.count(F.lit(1)).alias("total"))
-    contexts = stored(context_seeds.where(F.col("different") >= SUPPORT).join(everything, "context").where("context != ''"), "contexts")
-    links = stored(edges.join(contexts.select("context", "kind"), "context").groupBy("context", "kind", "value").agg(F.count(F.lit(1)).alias("n")), "links")
-    scored = contexts.select("context", "kind", (F.col("seeds") / F.col("total")).alias("score"))
+    contexts = stored(
+        links.select("context", "kind").distinct().join(seeds, ["context", "kind"], "left").join(total, "context").na.fill(0), "contexts"
+    )
+    spelled = stored(links.select("value", "kind").distinct().join(sure, ["value", "kind"], "left_semi").withColumn("value_score", F.lit(1.0)), "values")
+    known = spelled
     for _ in range(ROUNDS):
-        values = links.join(scored, ["context", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("value_score"))
-        gained = links.join(values, ["value", "kind"]).groupBy("context", "kind").agg(F.sum(F.col("n") * F.when(F.col("value_score") >= CONFIDENCE, F.col("value_score")).otherwise(0)).alias("gained"))
-        scored = stored(
-            contexts.join(gained, ["context", "kind"], "left")
-            .select("context", "kind", ((F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("total")).alias("score")),
+        gained = links.join(known, ["value", "kind"]).groupBy("context", "kind").agg(
+            F.sum(F.col("n") * F.col("value_score")).alias("gained"), F.count(F.lit(1)).alias("more")
+        )
+        supported = contexts.join(gained, ["context", "kind"], "left").na.fill(0).where(F.col("different") + F.col("more") >= SUPPORT)
+        good = stored(
+            supported.select("context", "kind", ((F.col("seeds") + F.col("gained")) / F.col("total")).alias("score")).where(F.col("score") >= CONFIDENCE),
             "scores",
         )
-    # A number can't be an address, nor an address a number.
-    fits = F.col("address") == (F.col("kind") == 0)
+        confirmed = links.join(good, ["context", "kind"]).select("value", "kind", F.col("score").alias("value_score"))
+        known = confirmed.unionAll(spelled).groupBy("value", "kind").agg(F.max("value_score").alias("value_score"))
     best = F.max_by("kind", F.struct("score", -F.col("kind")))
     return (
-        edges.join(scored.where(F.col("score") >= CONFIDENCE), "context").where(fits)
+        edges.join(good, "context").where(F.col("address") == (F.col("kind") == 0))
         .groupBy("row", "start", "end").agg(best.alias("kind"))
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
     )
