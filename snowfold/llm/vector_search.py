@@ -20,6 +20,8 @@ from snowfold.llm.tables import stored
 
 BLOCK = 8192
 LEAF = 64
+#: Stands for "no candidate yet"; scores are kept above it.
+NONE = np.iinfo(np.int64).min
 
 
 @dataclass
@@ -54,24 +56,34 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
 
 
 def highest_product(q: Node, c: Node) -> float:
-    """No member of q has a larger inner product with a member of c."""
-    return float(
-        q.center @ c.center + q.radius * np.linalg.norm(c.center) + c.radius * np.linalg.norm(q.center) + q.radius * c.radius
-    )
+    """No member of q has a larger inner product with a member of c, whatever the rounding."""
+    q_length, c_length = float(np.linalg.norm(q.center)), float(np.linalg.norm(c.center))
+    slack = 1 + 1e-9 * (q_length + q.radius) * (c_length + c.radius)
+    return float(q.center @ c.center) + q.radius * c_length + c.radius * q_length + q.radius * c.radius + slack
+
+
+def exact_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers; those beyond 64 bits are the largest or smallest score."""
+    close = queries.astype(float) @ points.astype(float).T
+    longest = np.linalg.norm(queries.astype(float), axis=1).max() * np.linalg.norm(points.astype(float), axis=1).max()
+    if longest < 2**52:
+        return close.astype(np.int64)
+    scores = np.maximum(queries @ points.T, NONE + 1)
+    return np.where(close >= 2.0**63, np.iinfo(np.int64).max, np.where(close <= -(2.0**63), NONE + 1, scores))
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
     """(query row, candidate row, score) of every query's k best in this block, ties to smaller ids."""
     order = np.argsort(ids, kind="stable")
     points, ids = points[order], ids[order]
-    best_score = np.full((len(queries), k), -np.inf)
+    best_score = np.full((len(queries), k), NONE)
     best_row = np.full((len(queries), k), len(ids))
-    tick, top = 0, (cover_tree(queries), cover_tree(points))
+    tick, top = 0, (cover_tree(queries.astype(float)), cover_tree(points.astype(float)))
     heap = [(-highest_product(*top), tick, *top)]
     while heap:
         reach, _, q, c = heapq.heappop(heap)
-        # One unit of slack keeps rounding in the bound from dropping a tie; scores are integers.
-        if -reach + 1 < best_score[q.rows, -1].min():
+        worst = best_score[q.rows, -1].min()
+        if worst > NONE and -reach < worst:
             continue
         if q.children or c.children:
             split_query = q.children and (not c.children or q.radius >= c.radius)
@@ -81,14 +93,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray,
             continue
         for at in range(0, len(c.rows), 4096):
             part = c.rows[at : at + 4096]
-            scores = queries[q.rows] @ points[part].T
-            scores[query_ids[q.rows][:, None] == ids[part][None, :]] = -np.inf
+            scores = exact_products(queries[q.rows], points[part])
+            scores[query_ids[q.rows][:, None] == ids[part][None, :]] = NONE
             all_scores = np.hstack([best_score[q.rows], scores])
             all_rows = np.hstack([best_row[q.rows], np.broadcast_to(part, scores.shape)])
-            ranked = np.lexsort((all_rows, -all_scores), axis=1)[:, :k]
+            ranked = np.lexsort((all_rows, ~all_scores), axis=1)[:, :k]
             best_score[q.rows] = np.take_along_axis(all_scores, ranked, 1)
             best_row[q.rows] = np.take_along_axis(all_rows, ranked, 1)
-    query_row, rank = np.nonzero(np.isfinite(best_score))
+    query_row, rank = np.nonzero(best_score > NONE)
     return query_row, order[best_row[query_row, rank]], best_score[query_row, rank]
 
 
@@ -97,12 +109,12 @@ def top_products(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k highest integer inner products of every query.
 
-    Each component x counts as floor(scale * x). Vectors that are null or hold a null or
+    Each component x counts as floor(scale * x), held in 64 bits like the scores. Vectors that are null or hold a null or
     non-finite component take no part, nor do null keys. A candidate with the query's own key is
     the query itself. Rows that share a key are one item, whose score is the best of them. All
     vectors must have the same length.
     """
-    cells = F.transform(F.col("v"), lambda x: F.floor(x.cast("double") * float(scale)).cast("int"))
+    cells = F.transform(F.col("v"), lambda x: F.floor(x.cast("double") * float(scale)))
     usable = "id is not null and v is not null and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
 
     def whole(df: DataFrame) -> DataFrame:
@@ -118,12 +130,12 @@ def top_products(
     def meet(asked_part: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         if asked_part.empty or part.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        q, p = (np.stack(x.v.to_numpy()).astype(float) for x in (asked_part, part))
+        q, p = (np.stack(x.v.to_numpy()).astype(np.int64) for x in (asked_part, part))
         query_ids, ids = asked_part.id.to_numpy(), part.id.to_numpy()
         # Repeated keys may fill several places of a query, so a block that has them gives as many more.
         spare = int(part.id.value_counts().iloc[0])
         a, b, score = search_block(q, query_ids, p, ids, k * spare)
-        found = pd.DataFrame({"query_id": query_ids[a], "vec_id": ids[b], "score": score.astype("int64")})
+        found = pd.DataFrame({"query_id": query_ids[a], "vec_id": ids[b], "score": score})
         return found.groupby(["query_id", "vec_id"], as_index=False).score.max()
 
     met = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(meet, "query_id long, vec_id long, score long")

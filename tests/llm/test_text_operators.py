@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snowfold.llm import page_text, token_files, toxicity
+from snowfold.llm import page_text, similar_documents, token_files, toxicity, vector_search
 from snowfold.llm.chat_format import format_preferences
 from snowfold.llm.decontamination import decontaminate, find_overlaps
 from snowfold.llm.encoding import load_tokenizer, tokenizer_json
@@ -134,6 +134,14 @@ def test_similar_groups_equal_brute_force(spark, docs, empty):
     assert similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize(("bound", "most"), [("GROUP_MEMBERS", 3), ("GROUP_SHINGLES", 500)])
+def test_large_groups_of_similar_texts_are_dealt_out(spark, monkeypatch, bound, most):
+    monkeypatch.setattr(similar_documents, bound, most)
+    rows = [(i, f"{prose(900 + i % 2, 100)} end {i}") for i in range(40)] + [(40, prose(950, 100))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 2 for i in range(40)} | {40: 40}
+
+
 def test_different_texts_stay_whatever_their_keys(spark):
     different = [prose(500 + i, 40) for i in range(6)]
     rows = [*((None, t) for t in different[:3]), *((7, t) for t in different[3:]), (None, different[0] + " end"), (8, different[4])]
@@ -195,6 +203,16 @@ def test_personal_data(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_discovered_identifiers_reveal_new_contexts(spark):
+    # Invented numbers. "dial" introduces known ones; "ring" only such as were discovered after "dial", and a new one.
+    shared = [f"555 010 {2000 + i}" for i in range(8)]
+    texts = [f"dial +1 555 010 {1000 + i}" for i in range(60)] + [f"dial {n}" for n in shared] + [f"ring {n}" for n in shared]
+    texts += ["ring 555 010 9999", "order 555 010 7777", "order 12345678", f"order {shared[0]}"]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(60, 77)] == ["phone:5:17"] * 17
+    assert [found[i] for i in range(77, 80)] == [""] * 3
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Base matches by plain patterns and rules, kind by kind."""
 
@@ -248,6 +266,28 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(given.limit(0), given.limit(0)).count() == 0
 
 
+def test_large_components_have_exact_products(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 7)
+    rng = random.Random(5)
+    vectors = [(i, [float(rng.randrange(-(10**7), 10**7)) for _ in range(4)]) for i in range(60)] + [(60, [1e300, 0.0, 0.0, 0.0])]
+    given = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products(given, given.where("vec_id % 20 = 0")).collect()}
+    whole = {i: [min(int(256 * x), 2**63 - 1) for x in v] for i, v in vectors}
+    for q in range(0, 61, 20):
+        scores = {i: max(min(sum(map(int.__mul__, whole[q], v)), 2**63 - 1), 1 - 2**63) for i, v in whole.items() if i != q}
+        assert [found[q, rank] for rank in range(1, 6)] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_trees_leave_most_pairs_of_clustered_vectors_out(monkeypatch):
+    rng = np.random.default_rng(4)
+    centers = rng.normal(size=(40, 16))
+    points = np.floor(256 * (np.repeat(centers, 100, axis=0) + 0.02 * rng.normal(size=(4000, 16)))).astype(np.int64)
+    scored, products = [], vector_search.exact_products
+    monkeypatch.setattr(vector_search, "exact_products", lambda q, p: scored.append(len(q) * len(p)) or products(q, p))
+    vector_search.search_block(points[::10], np.arange(0, 4000, 10), points, np.arange(4000), 5)
+    assert sum(scored) < 0.3 * 400 * 4000
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one\n two<br>three"
