@@ -63,7 +63,7 @@ def spanning_links(points: np.ndarray, sizes: np.ndarray, percent: int, shared=N
 
     ``shared(i, others)`` gives exact intersections; without it the bound decides. A set is
     compared with those only that are not connected yet, so many copies of one text cost about one
-    comparison each.
+    comparison each. All sets of a chain are linked from its first one.
     """
     tree = CountTree(points, sizes, percent)
     waiting = np.ones(len(sizes), bool)
@@ -81,7 +81,7 @@ def spanning_links(points: np.ndarray, sizes: np.ndarray, percent: int, shared=N
                 found = found[enough(real, tree.sizes[found], tree.sizes[row], percent)]
             waiting[found] = False
             queue.extend(found.tolist())
-            left.append(np.full(len(found), row))
+            left.append(np.full(len(found), first))
             right.append(found)
     if not left:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowfold.llm.components import connected_components
+from snowfold.llm.components import connected_components, from_smallest
 from snowfold.llm.count_tree import FULL, GROUPS, enough, most_shared, spanning_links
 from snowfold.llm.encoding import worker_cache
 from snowfold.llm.tables import membership_filter, might_hold, stored
@@ -135,7 +135,7 @@ def _points(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between nodes of a block that may be similar; rows are (block, node, size, point)."""
+    """Links (a, b) between nodes of a block that may be similar; rows are (block, node, size, point), sorted by the first two."""
     for rows in _grouped(batches):
         keys, nodes, sizes = (rows.column(i).to_numpy() for i in range(3))
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -157,8 +157,9 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for start, count in zip(mixed, members[np.searchsorted(starts, mixed)], strict=True):
             block = slice(start, start + count)
             x, y = spanning_links(points[place[start] : place[start] + count], sizes[block], PERCENT)
-            left.append(nodes[block][x])
-            right.append(nodes[block][y])
+            least, others = from_smallest(nodes[block][x], nodes[block][y])
+            left.append(least)
+            right.append(others)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
 
@@ -183,8 +184,9 @@ def _check_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 return np.add.reduceat(found, np.concatenate(([0], np.cumsum(counts)[:-1])), dtype=np.int64)
 
             x, y = spanning_links(count_points(shingles, sizes), sizes, PERCENT, shared)
-            left.append(nodes[start:end][x])
-            right.append(nodes[start:end][y])
+            least, others = from_smallest(nodes[start:end][x], nodes[start:end][y])
+            left.append(least)
+            right.append(others)
         if left:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
@@ -218,7 +220,7 @@ def linked_groups(docs: DataFrame, key: str, text: str) -> DataFrame:
         .select("band", F.ceil(F.col("count") * 64 / BLOCK_MEMBERS).alias("parts")).where("parts > 1")
     )
     blocks = _dealt(nodes.drop("row_hash"), "band", heavy).select("cell", "node", "size", "point")
-    candidates = blocks.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search_blocks, "a long, b long")
+    candidates = blocks.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(_search_blocks, "a long, b long")
     groups = stored(connected_components(candidates), "groups")
 
     # Every node of a group is represented by one row, whose text is read again.
