@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowfold.functions import blank_to_null, cast_int, non_blank, parse_date
-from snowfold.operators.keys import position_id, source_position
 from snowfold.schema import STAGING_TEXT_COLUMNS
 
 
@@ -45,15 +44,18 @@ def duplicate_records(staging: DataFrame) -> DataFrame:
     """Groups of records equal in all fifty text columns: first position and group size.
 
     Records are told apart by a 256-bit digest, so only digests and positions are shuffled, after
-    counting them on the map side.
+    counting them on the map side. A position is one decimal number, in source order for any file number.
     """
+    lines = F.lit(1 << 31).cast("decimal(10,0)")
+    position = F.col("file_no").cast("decimal(19,0)") * lines + F.col("line_no").cast("decimal(10,0)")
     groups = staging.groupBy(_record_digest().alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(position_id()).alias("_first"),
+        F.min(position).alias("_first"),
     )
-    first_file, first_line = source_position("_first")
+    line_no = F.pmod("_first", lines)
+    file_no = F.call_function("div", F.col("_first") - line_no, lines)
     return groups.where(F.col("copies") > 1).select(
-        first_file.alias("first_file_no"), first_line.alias("first_line_no"), "copies"
+        file_no.cast("bigint").alias("first_file_no"), line_no.cast("int").alias("first_line_no"), "copies"
     )
 
 

@@ -22,6 +22,13 @@ def test_duplicate_records_match_a_brute_force_grouping(spark):
     assert got == want == [(1, 1, 3), (1, 4, 2)]
 
 
+def test_repeated_records_are_placed_in_files_of_any_number(spark):
+    large = 10_000_000_000
+    rows = [record(-3, 1), record(-3, 2), record(large + 1, (1 << 31) - 1, id="2"), record(large + 2, 1, id="2"), record(large, 9, id="3"), record(large, 10, id="3")]
+    found = sorted(tuple(r) for r in profile.duplicate_records(staging(spark, *rows)).collect())
+    assert found == [(-3, 1, 2), (large, 9, 2), (large + 1, (1 << 31) - 1, 2)]
+
+
 def test_blank_profile_counts_null_and_empty_apart(spark):
     rows = staging(spark, record(1, 1, store_city=None), record(1, 2, store_city=""), record(1, 3, store_city=" "))
     got = {r["column_name"]: (r["null_count"], r["empty_count"]) for r in profile.blank_profile(rows).collect()}
