@@ -30,19 +30,25 @@ from snowfold.streaming.sinks import append_once, merge_before
 
 # --- sources ------------------------------------------------------------------------------
 
+# Every micro-batch has fixed costs, so it takes as many waiting files as come to this size, not one each.
+BATCH_BYTES = 256 << 20
 
-def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Staging records (file_no, line_no, fifty text columns) from Parquet files in a folder."""
-    return (
-        spark.readStream.schema(STAGING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Staging records (file_no, line_no, fifty text columns) from Parquet files in a folder.
+
+    A micro-batch takes files in the order of their modification times, up to ``BATCH_BYTES`` or the given number.
+    """
+    return spark.readStream.schema(STAGING_SCHEMA).options(**_batch_limit(files_per_batch)).parquet(folder)
 
 
-def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """CSV files appearing in a folder, each as one row with its records."""
-    return delivered_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return delivered_files(spark.readStream.options(**_batch_limit(files_per_batch)), folder)
 
 
 def _start(df: DataFrame, handle, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -60,7 +66,7 @@ def start_staging_ingest(
     staging_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Appends each arriving CSV file's records to staging exactly once.
 
@@ -86,7 +92,7 @@ def start_customer_upsert(
     dimension_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keeps the customer dimension current: each new email is inserted once, from its first
     record in the batch that brings it; existing members never change."""
@@ -114,7 +120,7 @@ def start_sales_by_date(
     output_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Running record count and revenue per sale date; late records always count.
 
@@ -188,7 +194,7 @@ def start_fact_append(
     warehouse_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Appends sales facts as records arrive.
 

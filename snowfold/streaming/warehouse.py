@@ -43,7 +43,7 @@ def start_warehouse(
     warehouse_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     merged_segments: int = MERGED_SEGMENTS,
 ) -> StreamingQuery:
     """Adds members to all ten dimensions and every sale as soon as it resolves.

@@ -6,6 +6,7 @@ import datetime
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from snowfold.schema import STAGING_TEXT_COLUMNS
@@ -90,3 +91,19 @@ def test_fact_append_resolves_against_current_dimensions(spark, scratch_dir):
     customers = jobs.streamed_table(spark, wh, "dim_customer")
     assert customers.count() == 2 and customers.select("customer_id").distinct().count() == 2
     assert jobs.streamed_table(spark, wh, "dim_product").where(F.col("product_name") == "New").count() == 1
+
+
+STARTS = {
+    "customer_upsert": lambda spark, at: jobs.start_customer_upsert(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
+}
+
+
+@pytest.mark.parametrize("job", STARTS)
+def test_small_files_that_wait_share_a_micro_batch(spark, scratch_dir, job):
+    os.makedirs(f"{scratch_dir}/csv")
+    for n in (1, 2, 3):
+        drop_records(spark, scratch_dir, f"f{n}", record(n, 1))
+        with open(f"{scratch_dir}/csv/{n}.csv", "w", encoding="utf-8") as f:
+            f.write(",".join(STAGING_TEXT_COLUMNS) + "\n")
+    STARTS[job](spark, scratch_dir).awaitTermination()
+    assert [name for name in os.listdir(f"{scratch_dir}/ckpt/commits") if name.isdigit()] == ["0"]
