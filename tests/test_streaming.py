@@ -95,6 +95,7 @@ def test_fact_append_resolves_against_current_dimensions(spark, scratch_dir):
 
 STARTS = {
     "customer_upsert": lambda spark, at: jobs.start_customer_upsert(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
+    "fact_append": lambda spark, at: jobs.start_fact_append(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
 }
 
 
