@@ -96,6 +96,9 @@ def test_fact_append_resolves_against_current_dimensions(spark, scratch_dir):
 STARTS = {
     "customer_upsert": lambda spark, at: jobs.start_customer_upsert(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
     "fact_append": lambda spark, at: jobs.start_fact_append(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
+    "staging_ingest": lambda spark, at: jobs.start_staging_ingest(
+        spark, f"{at}/csv", spark.createDataFrame([(n, f"{n}.csv") for n in (1, 2, 3)], "file_no bigint, file_name string"), f"{at}/out", f"{at}/ckpt"
+    ),
 }
 
 
