@@ -99,6 +99,7 @@ STARTS = {
     "staging_ingest": lambda spark, at: jobs.start_staging_ingest(
         spark, f"{at}/csv", spark.createDataFrame([(n, f"{n}.csv") for n in (1, 2, 3)], "file_no bigint, file_name string"), f"{at}/out", f"{at}/ckpt"
     ),
+    "sales_by_date": lambda spark, at: jobs.start_sales_by_date(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
 }
 
 
