@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snowfold.schema import STAGING_TEXT_COLUMNS
 from snowfold.sources.staging import SegmentedTable
-from snowfold.streaming import jobs
+from snowfold.streaming import jobs, warehouse
 from snowfold.streaming.sinks import append_once
 from tests.records import record, staging
 
@@ -100,6 +100,7 @@ STARTS = {
         spark, f"{at}/csv", spark.createDataFrame([(n, f"{n}.csv") for n in (1, 2, 3)], "file_no bigint, file_name string"), f"{at}/out", f"{at}/ckpt"
     ),
     "sales_by_date": lambda spark, at: jobs.start_sales_by_date(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
+    "warehouse": lambda spark, at: warehouse.start_warehouse(spark, f"{at}/in", f"{at}/out", f"{at}/ckpt"),
 }
 
 
