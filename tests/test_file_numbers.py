@@ -16,6 +16,7 @@ LARGE = 10_000_000_000
 # The queries, and their columns that hold or derive from a file number.
 QUERIES = {
     "approx_distinct_customers_by_quarter": [],
+    "check_foreign_key": [],
 }
 
 
