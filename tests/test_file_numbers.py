@@ -17,6 +17,7 @@ LARGE = 10_000_000_000
 QUERIES = {
     "approx_distinct_customers_by_quarter": [],
     "check_foreign_key": [],
+    "category_sales_by_quarter": [],
 }
 
 
