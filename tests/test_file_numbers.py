@@ -18,6 +18,7 @@ QUERIES = {
     "approx_distinct_customers_by_quarter": [],
     "check_foreign_key": [],
     "category_sales_by_quarter": [],
+    "check_not_null": [],
 }
 
 
