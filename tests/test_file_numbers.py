@@ -19,6 +19,7 @@ QUERIES = {
     "check_foreign_key": [],
     "category_sales_by_quarter": [],
     "check_not_null": [],
+    "check_unique": [],
 }
 
 
