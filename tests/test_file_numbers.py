@@ -20,6 +20,7 @@ QUERIES = {
     "category_sales_by_quarter": [],
     "check_not_null": [],
     "check_unique": [],
+    "customer_email_variants": [],
 }
 
 
