@@ -21,6 +21,7 @@ QUERIES = {
     "check_not_null": [],
     "check_unique": [],
     "customer_email_variants": [],
+    "compacted_sales": [],
 }
 
 
