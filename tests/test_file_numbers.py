@@ -22,6 +22,7 @@ QUERIES = {
     "check_unique": [],
     "customer_email_variants": [],
     "compacted_sales": [],
+    "customer_retention": [],
 }
 
 
