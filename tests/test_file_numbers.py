@@ -23,6 +23,7 @@ QUERIES = {
     "customer_email_variants": [],
     "compacted_sales": [],
     "customer_retention": [],
+    "daily_sales": [],
 }
 
 
