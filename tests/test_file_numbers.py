@@ -24,6 +24,7 @@ QUERIES = {
     "compacted_sales": [],
     "customer_retention": [],
     "daily_sales": [],
+    "fact_sales": ["sale_id"],
 }
 
 
