@@ -25,6 +25,7 @@ QUERIES = {
     "customer_retention": [],
     "daily_sales": [],
     "fact_sales": ["sale_id"],
+    "sales_by_quarter": [],
 }
 
 
