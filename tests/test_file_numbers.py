@@ -26,6 +26,7 @@ QUERIES = {
     "daily_sales": [],
     "fact_sales": ["sale_id"],
     "sales_by_quarter": [],
+    "revenue_by_category": [],
 }
 
 
