@@ -27,6 +27,7 @@ QUERIES = {
     "fact_sales": ["sale_id"],
     "sales_by_quarter": [],
     "revenue_by_category": [],
+    "load_reconciliation": [],
 }
 
 
