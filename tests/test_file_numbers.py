@@ -28,6 +28,7 @@ QUERIES = {
     "sales_by_quarter": [],
     "revenue_by_category": [],
     "load_reconciliation": [],
+    "unloaded_records": ["file_no"],
 }
 
 
