@@ -29,6 +29,7 @@ QUERIES = {
     "revenue_by_category": [],
     "load_reconciliation": [],
     "unloaded_records": ["file_no"],
+    "incremental_append": [],
 }
 
 
