@@ -30,6 +30,7 @@ QUERIES = {
     "load_reconciliation": [],
     "unloaded_records": ["file_no"],
     "incremental_append": [],
+    "members_without_sales": [],
 }
 
 
