@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -122,3 +123,16 @@ def test_long_fields_and_windows_lines_are_read(spark, scratch_dir):
     empty = write(scratch_dir, "header.csv")
     assert [(r.file_no, r.problem, r.records) for r in import_preflight(spark, [(3, empty)]).collect()] == [(3, None, 0)]
     assert read_csv_records(spark, [(3, empty)]).count() == 0
+
+
+def test_texts_of_files_are_not_shuffled_to_find_their_numbers(spark, scratch_dir):
+    path = write(scratch_dir, "a.csv", csv_line({}))
+    plan = read_csv_records(spark, [(1, path)])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_compressed_files_are_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "a.csv.gz")
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + csv_line({"id": "Zoë"}) + "\n")
+    assert [(r["file_no"], r["line_no"], r["id"]) for r in read_csv_records(spark, [(3, path)]).collect()] == [(3, 1, "Zoë")]
