@@ -18,7 +18,7 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snowfold.llm.encoding import small_batches
@@ -27,6 +27,8 @@ from snowfold.llm.tables import stored
 
 #: Pages of a host that share a suffix array; a busier host gets several, which are told of each other's runs.
 HOST_PAGES = 1000
+#: Characters of the pages that share a suffix array, since one task holds their texts.
+HOST_CHARACTERS = 32 << 20
 #: Up to so many busy hosts, every task gets the list of them; longer lists are shuffled.
 LISTED_HOSTS = 50_000
 #: Words that a repeated run has at least.
@@ -250,11 +252,27 @@ def main_texts(pages: list[tuple[list[str], list[int]]], versions: list[int], re
     return found
 
 
-def page_versions(blocks: DataFrame) -> DataFrame:
+def page_versions(outside: DataFrame) -> DataFrame:
     """(page, version) of pages with unmarked text outside an article; copies and near copies share a version."""
     text = F.concat_ws(" ", F.filter("texts", lambda _, i: F.get("kinds", i) == OUTSIDE))
-    unmarked = blocks.select("page", text.alias("text")).where("text != ''")
-    return linked_groups(unmarked, "page", "text").groupBy(F.col("k").alias("page")).agg(F.min("component").alias("version"))
+    unmarked = outside.select("page", text.alias("text")).where("text != ''")
+    if unmarked.isEmpty():
+        return outside.sparkSession.range(0).select(F.col("id").alias("page"), F.col("id").alias("version"))
+    return stored(linked_groups(unmarked, "page", "text").groupBy(F.col("k").alias("page")).agg(F.min("component").alias("version")), "versions")
+
+
+def _outside_blocks(blocks: DataFrame) -> DataFrame:
+    """(k, host, page, texts, kinds, size) of every page, with the blocks outside its article alone and the length of all."""
+    size = F.aggregate("texts", F.lit(0).cast("long"), lambda total, text: total + F.length(text))
+    texts = F.filter("texts", lambda _, i: F.get("kinds", i) != INSIDE)
+    return blocks.select("k", "host", "page", texts.alias("texts"), F.filter("kinds", lambda k: k != INSIDE).alias("kinds"), size.alias("size"))
+
+
+def busy_hosts(outside: DataFrame) -> DataFrame:
+    """(host, parts) of the hosts with more pages or text than one suffix array takes."""
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / HOST_PAGES, F.sum("size") / HOST_CHARACTERS)).cast("int")
+    busy = stored(outside.groupBy("host").agg(parts.alias("parts")).where("parts > 1"), "hosts")
+    return F.broadcast(busy) if busy.count() <= LISTED_HOSTS else busy
 
 
 def extract_main_text(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -264,46 +282,30 @@ def extract_main_text(pages: DataFrame, *, key: str = "page_id", url: str = "url
     joined by an empty line. A null or empty page has an empty text; pages without a url count as
     one host; repeated rows are each returned, with the same text. Pages are near copies if their
     unmarked text outside articles shares 75% of its five-word shingles.
+
+    Pages are read twice: first for the text outside articles, which is little and tells how to deal the
+    pages of a host, then to take every page to its host's suffix array. So whole texts are shuffled once
+    and never stored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[^/]*//([^/?#]+)", 1)), F.lit(""))
     kind = pages.schema[key].dataType.simpleString()
     content = F.coalesce(F.col(html), F.lit(""))
     given = pages.select(F.col(key).alias("k"), F.col(url).alias("url"), host.alias("host"), F.xxhash64(content).alias("page"), content.alias("html"))
-    schema = f"k {kind}, url string, host string, page long, texts array<string>, kinds array<int>"
-    blocks = stored(given.mapInArrow(_read_blocks, schema), "blocks")
-
-    # Only unmarked text outside articles needs the host's other pages; all other pages are done.
-    is_open = F.array_contains("kinds", OUTSIDE)
-    inside = F.array_join(F.filter("texts", lambda _, i: F.get("kinds", i) == INSIDE), "\n\n")
-    found = blocks.where(~is_open).select("k", "url", inside.alias("text"))
-    if not blocks.where(is_open).isEmpty():
-        found = found.unionByName(_undecided_texts(blocks, is_open, kind))
-    return found.select(F.col("k").alias(key), "url", "text", F.length("text").cast("long").alias("n_chars"))
+    blocks = given.mapInArrow(_read_blocks, f"k {kind}, url string, host string, page long, texts array<string>, kinds array<int>")
+    outside = stored(_outside_blocks(blocks), "outside")
+    hosts, versions = busy_hosts(outside), page_versions(outside)
 
-
-def _undecided_texts(blocks: DataFrame, is_open: Column, kind: str) -> DataFrame:
-    """(k, url, text) of the open pages, by what their hosts repeat outside articles."""
-    hosts = blocks.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOST_PAGES).cast("int").alias("parts"), F.bool_or(is_open).alias("open"))
-    hosts = stored(hosts.where("open").drop("open"), "hosts")
-    if hosts.count() <= LISTED_HOSTS:
-        hosts = F.broadcast(hosts)
-    # Done pages of these hosts take part with their marked text alone.
-    outside = F.filter("texts", lambda _, i: F.get("kinds", i) != INSIDE)
-    shown = blocks.where(is_open | F.exists("kinds", lambda k: k != INSIDE)).select(
-        "k", "url", "host", "page", is_open.alias("open"),
-        F.when(is_open, F.col("texts")).otherwise(outside).alias("texts"),
-        F.when(is_open, F.col("kinds")).otherwise(F.filter("kinds", lambda k: k != INSIDE)).alias("kinds"),
-    )
-    part = F.pmod(F.xxhash64("k", "page"), F.col("parts"))
-    dealt = (
-        shown.join(hosts, "host").join(page_versions(blocks), "page", "left")
-        .select("host", "parts", part.cast("int").alias("part"), "k", "url", "open", F.coalesce("version", "page").alias("version"), "texts", "kinds")
-    )
+    def deal(rows: DataFrame) -> DataFrame:
+        parts = F.coalesce("parts", F.lit(1))
+        return rows.join(hosts, "host", "left").join(versions, "page", "left").withColumns({
+            "parts": parts, "part": F.pmod(F.xxhash64("k", "page"), parts).cast("int"), "version": F.coalesce("version", "page"),
+        })
 
     def extract(group: pa.Table, runs: pa.Table) -> pa.Table:
         texts, kinds, versions = (group.column(name).to_pylist() for name in ("texts", "kinds", "version"))
         found = main_texts(list(zip(texts, kinds, strict=True)), versions, runs.column("run").to_numpy())
-        return pa.table({"k": group.column("k"), "url": group.column("url"), "text": pa.array(found, pa.string())}).filter(group.column("open"))
+        return pa.table({"k": group.column("k"), "url": group.column("url"), "text": pa.array(found, pa.string())})
 
-    runs = runs_across_parts(dealt).groupBy("host", "part")
-    return dealt.groupBy("host", "part").cogroup(runs).applyInArrow(extract, f"k {kind}, url string, text string")
+    dealt = deal(blocks).select("host", "part", "k", "url", "version", "texts", "kinds").groupBy("host", "part")
+    found = dealt.cogroup(runs_across_parts(deal(outside)).groupBy("host", "part")).applyInArrow(extract, f"k {kind}, url string, text string")
+    return found.select(F.col("k").alias(key), "url", "text", F.length("text").cast("long").alias("n_chars"))

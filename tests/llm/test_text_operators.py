@@ -333,6 +333,23 @@ def test_text_beside_an_article_stays_unless_repeated(spark):
     assert main_texts_of(spark, [page.format(prose(i, 30), i) for i in range(2)]) == [f"{prose(i, 30)}\n\nTeaser {i}" for i in range(2)]
 
 
+def test_pages_that_markup_decides_meet_their_host_too(spark):
+    page = "<body><nav>Home and all our other pages</nav><article>{}</article></body>"
+    pages = spark.createDataFrame([(i, "http://a/", page.format(prose(i, 30))) for i in range(3)], "page_id long, url string, html string")
+    found = extract_main_text(pages)
+    assert [r.text for r in found.orderBy("page_id").collect()] == [prose(i, 30) for i in range(3)]
+    assert "CoGroupsInArrow" in found._jdf.queryExecution().toString()
+
+
+def test_long_pages_of_a_host_are_dealt_to_several_tasks(spark, monkeypatch):
+    page = "<body><div>All rights are reserved by us</div><p>{}</p><article>{}</article></body>"
+    pages = [page.format(prose(i, 40), prose(100 + i, 40)) for i in range(6)]
+    whole = main_texts_of(spark, pages)
+    assert whole == [f"{prose(i, 40)}\n\n{prose(100 + i, 40)}" for i in range(6)]
+    monkeypatch.setattr(page_text, "HOST_CHARACTERS", 1000)
+    assert main_texts_of(spark, pages) == whole
+
+
 def test_copies_of_a_page_keep_their_main_text(spark):
     page = "<body><div>All rights are reserved by us</div><p>{}</p></body>"
     texts = [prose(1, 80), prose(1, 80), prose(1, 80) + " end", prose(2, 80)]
