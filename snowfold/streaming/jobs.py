@@ -124,37 +124,44 @@ def start_sales_by_date(
 ) -> StreamingQuery:
     """Running record count and revenue per sale date; late records always count.
 
-    No watermark: a record dated months back still updates its date. The state holds one
-    row per calendar date seen, so it grows with the date range, not with the records. Each
-    micro-batch stores the updated dates with its epoch; the latest row per date is current.
+    No watermark: a record dated months back still updates its date. Each micro-batch adds its records
+    to the stored totals of their dates and stores the updated dates with its epoch; the latest row per
+    date is current. There is one row per calendar date, too few to be worth Spark's own state, which
+    writes several files for each shuffle partition in every micro-batch.
     """
-    stream = record_stream(spark, records_folder, files_per_batch)
-    totals = (
-        stream.where(non_blank("sale_date"))
-        .select(parse_date("sale_date").alias("sale_date"),
-                cast_decimal("sale_total_price", 10, 2).alias("total"))
-        .groupBy("sale_date")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("total").alias("revenue"))
-    )
     table = SegmentedTable(spark, output_root, struct_from_ddl(SALES_BY_DATE_SCHEMA))
     table.create_if_absent()
 
+    def updated(batch: DataFrame, epoch_id: int) -> DataFrame:
+        sales = batch.where(non_blank("sale_date")).select(
+            parse_date("sale_date").alias("sale_date"), cast_decimal("sale_total_price", 10, 2).alias("total")
+        )
+        arrived = sales.groupBy("sale_date").agg(F.count(F.lit(1)).alias("_records"), F.sum("total").alias("_revenue"))
+        return arrived.join(_newest_totals(table.read()), "sale_date", "left").select(
+            "sale_date",
+            (F.col("_records") + F.coalesce("records", F.lit(0))).alias("records"),
+            # A date has no revenue as long as all its totals are blank.
+            F.coalesce(F.col("_revenue") + F.col("revenue"), "_revenue", "revenue").alias("revenue"),
+            F.lit(epoch_id).alias("epoch"),
+        )
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_once(table, epoch_id, lambda: batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")))
+        merge_before(table, epoch_id, keep=_newest_totals)
+        append_once(table, epoch_id, lambda: updated(batch, epoch_id))
+
+    return _start(record_stream(spark, records_folder, files_per_batch), handle, checkpoint,
+                  trigger or {"availableNow": True}, "sales_by_date")
 
-    writer = (
-        totals.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).queryName("sales_by_date")
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("sale_date").orderBy(F.col("epoch").desc())
+    return totals.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
 
 
 def current_sales_by_date(spark: SparkSession, output_root: str) -> DataFrame:
     """The latest running totals per date."""
     table = SegmentedTable(spark, output_root, struct_from_ddl(SALES_BY_DATE_SCHEMA))
-    newest = Window.partitionBy("sale_date").orderBy(F.col("epoch").desc())
-    latest = table.read().withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-    return latest.select("sale_date", "records", "revenue")
+    return _newest_totals(table.read()).select("sale_date", "records", "revenue")
 
 
 # --- dimensions ---------------------------------------------------------------------------

@@ -113,3 +113,9 @@ def test_small_files_that_wait_share_a_micro_batch(spark, scratch_dir, job):
             f.write(",".join(STAGING_TEXT_COLUMNS) + "\n")
     STARTS[job](spark, scratch_dir).awaitTermination()
     assert [name for name in os.listdir(f"{scratch_dir}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
+def test_sales_by_date_keeps_its_totals_in_the_stored_table_alone(spark, scratch_dir):
+    drop_records(spark, scratch_dir, "f1", record(1, 1))
+    STARTS["sales_by_date"](spark, scratch_dir).awaitTermination()
+    assert not os.path.exists(f"{scratch_dir}/ckpt/state")
