@@ -7,7 +7,8 @@ and stop, or ``{"processingTime": "1 minute"}`` to keep running).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -177,6 +178,21 @@ def warehouse_segments(spark: SparkSession, warehouse_root: str) -> dict[str, Se
     return tables
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keeps a micro-batch while several tables are built from it.
+
+    Each of them would read all columns of its files again, whatever it needs. The batch is complete before
+    they start, since concurrent jobs would wait for each other's parts of it.
+    """
+    batch.persist()
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def add_members(tables: Mapping[str, SegmentedTable], batch: DataFrame, epoch_id: int) -> dict[str, DataFrame]:
     """Adds a micro-batch's new members to every dimension, once, and returns the dimensions as they are then."""
     current: dict[str, DataFrame] = {}
@@ -213,8 +229,9 @@ def start_fact_append(
     tables = warehouse_segments(spark, warehouse_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        current = add_members(tables, batch, epoch_id)
-        append_once(tables["fact_sales"], epoch_id, lambda: build_fact(batch, current))
+        with read_once(batch):
+            current = add_members(tables, batch, epoch_id)
+            append_once(tables["fact_sales"], epoch_id, lambda: build_fact(batch, current))
 
     return _start(record_stream(spark, records_folder, files_per_batch), handle, checkpoint,
                   trigger or {"availableNow": True}, "fact_append")

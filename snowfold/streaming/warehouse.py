@@ -16,7 +16,7 @@ from snowfold.functions import blank_to_null, non_blank
 from snowfold.plans.model import build_fact
 from snowfold.session import stored_bytes
 from snowfold.sources.staging import SegmentedTable
-from snowfold.streaming.jobs import _start, add_members, record_stream, warehouse_segments
+from snowfold.streaming.jobs import _start, add_members, read_once, record_stream, warehouse_segments
 from snowfold.streaming.sinks import MERGED_SEGMENTS, append_once, epoch_segment, merge_before
 
 WAITING = "waiting_records"
@@ -62,14 +62,15 @@ def start_warehouse(
         merge_before(waiting, epoch_id, merged_segments, lambda rows: _of_products(rows, products.read(), "left_anti"))
         if len(facts.committed_segments()) >= merged_segments and _outgrown(facts):
             merge_before(facts, epoch_id, merged_segments)
-        current = add_members(tables, batch, epoch_id)
-        # A replayed micro-batch finds its own products and waiting records stored already.
-        added = products.read_segments(products.committed_segments(own))
-        earlier = waiting.read_segments([name for name in waiting.committed_segments() if not name.startswith(own)])
-        arrived = batch.select(*waiting.schema.fieldNames())
-        append_once(facts, epoch_id, lambda: build_fact(arrived.unionByName(_of_products(earlier, added, "left_semi")), current))
-        complete = arrived.where(non_blank("customer_email", "seller_email", "product_name", "store_name", "sale_date"))
-        append_once(waiting, epoch_id, lambda: _of_products(complete, current["dim_product"], "left_anti"))
+        with read_once(batch):
+            current = add_members(tables, batch, epoch_id)
+            # A replayed micro-batch finds its own products and waiting records stored already.
+            added = products.read_segments(products.committed_segments(own))
+            earlier = waiting.read_segments([name for name in waiting.committed_segments() if not name.startswith(own)])
+            arrived = batch.select(*waiting.schema.fieldNames())
+            append_once(facts, epoch_id, lambda: build_fact(arrived.unionByName(_of_products(earlier, added, "left_semi")), current))
+            complete = arrived.where(non_blank("customer_email", "seller_email", "product_name", "store_name", "sale_date"))
+            append_once(waiting, epoch_id, lambda: _of_products(complete, current["dim_product"], "left_anti"))
 
     return _start(record_stream(spark, records_folder, files_per_batch), handle, checkpoint, trigger or {"availableNow": True}, "warehouse")
 

@@ -119,3 +119,17 @@ def test_sales_by_date_keeps_its_totals_in_the_stored_table_alone(spark, scratch
     drop_records(spark, scratch_dir, "f1", record(1, 1))
     STARTS["sales_by_date"](spark, scratch_dir).awaitTermination()
     assert not os.path.exists(f"{scratch_dir}/ckpt/state")
+
+
+@pytest.mark.parametrize(("job", "module"), [("fact_append", jobs), ("warehouse", warehouse)])
+def test_all_tables_share_one_read_of_a_micro_batch(spark, scratch_dir, monkeypatch, job, module):
+    kept, add_members = [], module.add_members
+
+    def watched(tables, batch, epoch_id):
+        kept.append(batch.storageLevel.useMemory)
+        return add_members(tables, batch, epoch_id)
+
+    monkeypatch.setattr(module, "add_members", watched)
+    drop_records(spark, scratch_dir, "f1", record(1, 1))
+    STARTS[job](spark, scratch_dir).awaitTermination()
+    assert kept == [True]
